@@ -18,7 +18,7 @@ PRICE_DECIMAL = "decimal(24,6)"
 
 def exact_amount(quantity: Column, price: Column) -> Column:
     """quantity * price as an exact decimal; NULL when the price is not finite."""
-    return quantity.cast("decimal(20,0)") * price.try_cast(PRICE_DECIMAL)
+    return quantity.cast("decimal(10,0)") * price.try_cast(PRICE_DECIMAL)
 
 
 def to_cents(amount: Column) -> Column:
