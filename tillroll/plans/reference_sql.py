@@ -322,3 +322,88 @@ SELECT s.hour_start, s.hour_start + INTERVAL 1 HOUR AS hour_end,
   coalesce(h.revenue, 0.0) AS revenue
 FROM spine s LEFT JOIN hourly h USING (hour_start)
 WHERE coalesce(h.revenue, 0.0) < 10000 ORDER BY 1"""))
+
+
+# Raw CSV lines. Fields are split at commas, a quoted field running to its
+# closing quote; quotes are then removed and empty fields become NULL.
+_UNQUOTE = (
+    "list_transform(regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+    "lambda x: nullif(CASE WHEN regexp_matches(x, '^\"(?:[^\"]|\"\")*\"$') "
+    "THEN replace(x[2:-2], '\"\"', '\"') ELSE x END, ''))"
+)
+_WHOLE = r"CASE WHEN regexp_matches(f[{i}], '^ *[+-]?\d+ *$') THEN TRY_CAST(trim(f[{i}]) AS {t}) END"
+_DECIMAL = (
+    r"CASE WHEN regexp_matches(f[{i}], '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') "
+    r"THEN TRY_CAST(trim(f[{i}]) AS DOUBLE) END"
+)
+
+CTE_LINE_FIELDS = f"""fields AS (
+  SELECT file_name, line_number, line, {_UNQUOTE} AS f FROM sales_csv_lines),
+checked AS (
+  SELECT *, {_WHOLE.format(i=5, t='BIGINT')} AS q, {_DECIMAL.format(i=6)} AS p FROM fields),
+reasoned AS (
+  SELECT *, CASE WHEN coalesce(f[1] = 'transaction_id', false) THEN 'header'
+                 WHEN len(f) <> 7 THEN 'field_count'
+                 WHEN f[3] IS NULL THEN 'missing_product'
+                 WHEN NOT coalesce(q > 0, false) THEN 'bad_quantity'
+                 WHEN NOT coalesce(p >= 0 AND isfinite(p), false) THEN 'bad_price' END AS reason
+  FROM checked)"""
+
+PARSE_SALES_LINES_SQL = "WITH " + CTE_LINE_FIELDS + """
+SELECT file_name, line_number, f[1] AS transaction_id, f[2] AS customer_id, f[3] AS product_id,
+  f[4] AS store_id, q AS quantity, p AS price, f[7] AS timestamp, q * p AS revenue
+FROM reasoned WHERE reason IS NULL"""
+
+REJECTED_LINES_SQL = "WITH " + CTE_LINE_FIELDS + """
+SELECT file_name, line_number, line, reason FROM reasoned WHERE reason IS NOT NULL"""
+
+REVENUE_BY_PRODUCT_SQL = "WITH " + CTE_LINE_FIELDS + """
+SELECT f[3] AS product_id, sum(q * p) AS total_revenue
+FROM reasoned WHERE reason IS NULL GROUP BY 1 ORDER BY 1"""
+
+SILVER_SALES_SQL = "WITH " + CTE_LINE_FIELDS + f""",
+typed AS (
+  SELECT f[1] AS transaction_id, f[2] AS customer_id, f[3] AS product_id, f[4] AS store_id,
+    {_WHOLE.format(i=5, t='INTEGER')} AS quantity, {_DECIMAL.format(i=6)} AS price,
+    f[7] AS timestamp
+  FROM fields WHERE NOT coalesce(f[1] = 'transaction_id', false)),
+parsed AS (SELECT *, {PARSED_TIME} AS event_timestamp, quantity * price AS revenue FROM typed)
+SELECT * FROM parsed WHERE {_VALID}"""
+
+
+# Published and dashboard datasets.
+PUBLISH_REPORTS_SQL = ENRICHED_SALES_SQL
+
+DASHBOARD_CITY_SQL = _q(
+    CTE_ENRICHED, "SELECT city, sum(revenue) AS total_sales FROM enriched GROUP BY city"
+)
+
+DASHBOARD_TREND_SQL = (
+    "SELECT year_month, total_sales, sales_growth FROM (" + SALES_GROWTH_SQL + ") ORDER BY 1"
+)
+
+DASHBOARD_PRODUCTS_SQL = _q(CTE_ENRICHED, """SELECT brand, category, sum(revenue) AS total_sales
+FROM enriched GROUP BY brand, category""")
+
+DASHBOARD_SEGMENTS_SQL = _q(
+    CTE_ENRICHED, "SELECT segment, sum(revenue) AS total_sales FROM enriched GROUP BY segment"
+)
+
+DASHBOARD_KPIS_SQL = (
+    "SELECT a.total_sales, a.average_order_value, t.top_category FROM ("
+    + AVERAGE_ORDER_VALUE_SQL + ") a, (" + TOP_CATEGORY_SQL + ") t"
+)
+
+DASHBOARD_REFRESH_SQL = DASHBOARD_KPIS_SQL
+
+BRONZE_INGEST_SQL = "SELECT file_name, line_number, line FROM sales_csv_lines"
+
+SILVER_TABLES_SQL = SILVER_SALES_SQL
+
+GOLD_TABLES_SQL = "WITH silver AS (" + SILVER_SALES_SQL + "),\n" + CTE_DIMS + """
+SELECT s.transaction_id, s.customer_id, s.product_id, s.store_id, s.quantity, s.price, s.revenue,
+  s.event_timestamp, CAST(s.event_timestamp AS DATE) AS event_date
+FROM silver s JOIN cust c ON s.customer_id = c.customer_id
+              JOIN prod p ON s.product_id = p.product_id"""
+
+REFRESH_LAYERS_SQL = GOLD_TABLES_SQL

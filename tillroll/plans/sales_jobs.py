@@ -228,3 +228,11 @@ def hourly_sales_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_sales_drop_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.hourly_sales_drop(load_enriched_sales(spark, data_dir), fill_gaps=True)
+
+
+# Learned segments
+
+def customer_segments_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import segments
+
+    return segments.customer_segments_learned(load_enriched_sales(spark, data_dir))
