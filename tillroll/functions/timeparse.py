@@ -11,28 +11,20 @@ from pyspark.sql import functions as F
 SALES_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}:\d{2})?)?$"
 )
-_NORMALIZED_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def parse_sales_time(text: Column | str) -> Column:
     """Timestamp of a sales time text, or NULL when it is not one of the accepted forms.
 
-    The text is first checked against SALES_TIME_PATTERN, then rewritten to one
-    canonical zoned form and parsed with ``try_to_timestamp``, which rejects
-    impossible dates and clock times instead of failing the job. The result
-    does not depend on the session time zone.
+    One regular expression checks the form; the text is then rewritten with
+    plain string functions to a canonical zoned form ('T' becomes a space, a
+    date alone gets midnight, text without a zone gets 'Z') and cast with
+    ``try_cast``, which rejects impossible dates and clock times instead of
+    failing the job. The result does not depend on the session time zone.
     """
     text = F.col(text) if isinstance(text, str) else text
-    date_part = F.regexp_extract(text, SALES_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, SALES_TIME_PATTERN, 2)
-    zone = F.regexp_extract(text, SALES_TIME_PATTERN, 3)
-    canonical = F.concat(
-        date_part,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(
-        text.rlike(SALES_TIME_PATTERN),
-        F.try_to_timestamp(canonical, F.lit(_NORMALIZED_FORMAT)),
+    zoned = F.endswith(text, F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-")
+    canonical = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00Z"))).otherwise(
+        F.concat(F.translate(text, "T", " "), F.when(zoned, F.lit("")).otherwise(F.lit("Z")))
     )
+    return F.when(text.rlike(SALES_TIME_PATTERN), canonical.try_cast("timestamp"))

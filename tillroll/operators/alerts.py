@@ -23,15 +23,13 @@ def hourly_sales_drop(
     An absolute floor, not a change from the previous hour. By default only
     hours with at least one sale are judged. With ``fill_gaps`` every hour from
     the hour of the first sale to the hour of the last counts, an hour without
-    sales as revenue 0; the hours are generated from the one-row time range, so
-    the spine is bounded by the time span.
+    sales as revenue 0. The hours are generated from the range of the hourly
+    aggregate itself (one small row), so the sales are aggregated once and the
+    spine is bounded by the time span.
     """
     hours = hourly_revenue(sales)
     if fill_gaps:
-        span = sales.agg(
-            F.date_trunc("hour", F.min("event_timestamp")).alias("lo"),
-            F.date_trunc("hour", F.max("event_timestamp")).alias("hi"),
-        )
+        span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
         spine = span.select(
             F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
         )

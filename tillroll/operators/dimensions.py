@@ -100,15 +100,13 @@ def calendar_attributes(date_col: str = "date") -> list:
     ]
 
 
-def dim_date(fact: DataFrame, date_col: str = "event_date") -> DataFrame:
-    """Gap-free calendar of whole years from the first to the last date of ``fact``.
+def calendar_from_bounds(bounds: DataFrame) -> DataFrame:
+    """Calendar of whole years from a one-row frame with dates ``lo`` and ``hi``.
 
-    The only pass over the fact is a global min/max; the days are then generated
-    from that one row. The calendar has at most one row per day of the covered
-    years, so its size is bounded by the time span, not by the data volume.
-    Empty when the fact is empty.
+    The days are generated from that one row, so the calendar has at most one
+    row per day of the covered years: its size is bounded by the time span,
+    not by the data volume. Empty when ``lo`` is NULL.
     """
-    bounds = fact.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
     days = bounds.select(
         F.explode(
             F.sequence(
@@ -119,3 +117,11 @@ def dim_date(fact: DataFrame, date_col: str = "event_date") -> DataFrame:
         ).alias("date")
     )
     return days.select("date", *calendar_attributes("date"))
+
+
+def dim_date(fact: DataFrame, date_col: str = "event_date") -> DataFrame:
+    """Gap-free calendar of whole years from the first to the last date of ``fact``.
+
+    The only pass over the fact is a global min/max of one date column.
+    """
+    return calendar_from_bounds(fact.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")))

@@ -124,7 +124,11 @@ def segment_monthly_sales(enriched: DataFrame) -> DataFrame:
 
 
 def quarterly_sales(dated_fact: DataFrame) -> DataFrame:
-    """Sales and distinct transactions per calendar year and quarter of fact rows with calendar attributes."""
+    """Sales and distinct transactions per calendar year and quarter.
+
+    ``dated_fact`` carries the calendar attributes of each fact row, from
+    ``star.join_date`` or computed in place with ``star.with_calendar``.
+    """
     return dated_fact.groupBy("year", "quarter").agg(
         F.sum("revenue").alias("total_sales"),
         F.count_distinct("transaction_id").alias("transactions"),
@@ -134,14 +138,14 @@ def quarterly_sales(dated_fact: DataFrame) -> DataFrame:
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Sales and distinct transactions for every day from the first to the last sale date.
 
-    Days are generated from the one-row date range (bounded by the time span)
-    and left-joined with the daily aggregate, so empty days show 0.
+    Days are generated from the date range of the daily aggregate itself (one
+    small row), so the fact is aggregated once; empty days show 0.
     """
     daily = fact.groupBy("event_date").agg(
         F.sum("revenue").alias("total_sales"),
         F.count_distinct("transaction_id").alias("transactions"),
     )
-    days = fact.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).select(
+    days = daily.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date")
     )
     return (

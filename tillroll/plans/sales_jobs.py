@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.timeparse import parse_sales_time
 
 from tillroll.operators import alerts, baskets, cleaning, dimensions, measures, reports, star
 from tillroll.session import use_utc
@@ -86,9 +89,20 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_date(load_fact_sales(spark, data_dir))
 
 
+def sale_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar covering every parsed sale date of the export.
+
+    Its range comes from one aggregate over the export's time column alone,
+    which is far cheaper than the enriched fact and covers all of its dates.
+    """
+    use_utc(spark)
+    dates = F.to_date(parse_sales_time(F.col("timestamp")))
+    bounds = tables.read_sales(spark, data_dir).agg(F.min(dates).alias("lo"), F.max(dates).alias("hi"))
+    return dimensions.calendar_from_bounds(bounds)
+
+
 def join_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = load_fact_sales(spark, data_dir)
-    return star.join_date(fact, dimensions.dim_date(fact))
+    return star.join_date(load_fact_sales(spark, data_dir), sale_date_calendar(spark, data_dir))
 
 
 def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +162,7 @@ def segment_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = load_fact_sales(spark, data_dir)
-    return reports.quarterly_sales(star.join_date(fact, dimensions.dim_date(fact)))
+    return reports.quarterly_sales(star.with_calendar(load_fact_sales(spark, data_dir)))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
