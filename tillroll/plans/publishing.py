@@ -198,34 +198,30 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_refresh(spark, *_inputs(spark, data_dir), new_run_dir(spark, "dashboard_refresh"))
 
 
-def _star(spark: SparkSession, data_dir: str):
+def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, customers, products = _inputs(spark, data_dir)
-    dim_c = dimensions.dim_customer(customers)
-    dim_p = dimensions.dim_product(products)
-    fact = star.fact_sales(star.enriched_sales(cleaning.clean_sales(sales), customers, products))
-    return fact, dim_c, dim_p
+    return star.fact_sales(star.enriched_sales(cleaning.clean_sales(sales), customers, products))
 
 
 def dashboard_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, dim_c, _ = _star(spark, data_dir)
-    return dashboard.dashboard_city(fact, dim_c)
+    dim_c = dimensions.dim_customer(tables.read_customers(spark, data_dir))
+    return dashboard.dashboard_city(_fact(spark, data_dir), dim_c)
 
 
 def dashboard_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, _, _ = _star(spark, data_dir)
-    return dashboard.dashboard_trend(fact)
+    return dashboard.dashboard_trend(_fact(spark, data_dir))
 
 
 def dashboard_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, _, dim_p = _star(spark, data_dir)
-    return dashboard.dashboard_products(fact, dim_p)
+    dim_p = dimensions.dim_product(tables.read_products(spark, data_dir))
+    return dashboard.dashboard_products(_fact(spark, data_dir), dim_p)
 
 
 def dashboard_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, dim_c, _ = _star(spark, data_dir)
-    return dashboard.dashboard_segments(fact, dim_c)
+    dim_c = dimensions.dim_customer(tables.read_customers(spark, data_dir))
+    return dashboard.dashboard_segments(_fact(spark, data_dir), dim_c)
 
 
 def dashboard_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, _, dim_p = _star(spark, data_dir)
-    return dashboard.dashboard_kpis(fact, dim_p)
+    dim_p = dimensions.dim_product(tables.read_products(spark, data_dir))
+    return dashboard.dashboard_kpis(_fact(spark, data_dir), dim_p)
