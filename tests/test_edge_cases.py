@@ -222,3 +222,36 @@ def test_conflicting_dimension_key_fails(spark):
     report = {r["key"]: (r["row_count"], r["distinct_rows"]) for r in
               dimensions.repeated_keys(customers, "customer_id", "customer").collect()}
     assert report == {"c1": (2, 2), "c2": (2, 1)}
+
+
+def _brute_force_pairs(items, min_baskets):
+    baskets = {}
+    for t, p in items:
+        if t is not None and p is not None:
+            baskets.setdefault(t, set()).add(p)
+    counts = {}
+    for products in baskets.values():
+        ordered = sorted(products)
+        for i, a in enumerate(ordered):
+            for b in ordered[i + 1:]:
+                counts[(a, b)] = counts.get((a, b), 0) + 1
+    return {k: v for k, v in counts.items() if v >= min_baskets}
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 3])
+def test_product_pairs_match_brute_force_with_huge_baskets(spark, min_baskets):
+    import random
+
+    # Made-up baskets: many small ones, three large ones sharing some products, NULL ids.
+    rng = random.Random(11)
+    items = []
+    for t in range(300):
+        for _ in range(rng.randint(1, 5)):
+            items.append((f"t{t}", f"p{rng.randint(0, 30):02d}"))
+    for h, lo, hi in [("big1", 0, 40), ("big2", 20, 60), ("big3", 35, 45)]:
+        items += [(h, f"p{i:02d}") for i in range(lo, hi)] * 2
+    items += [(None, "p01"), ("t1", None)]
+    clean = spark.createDataFrame(items, "transaction_id string, product_id string")
+    got = {(r[0], r[1]): r[2] for r in
+           baskets.product_pairs_bought_together(clean, min_baskets, large_basket=8, spread=4).collect()}
+    assert got == _brute_force_pairs(items, min_baskets)

@@ -13,48 +13,88 @@ def basket_items(clean: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _pairs_within(items: DataFrame, basket: str, spread: int = 1) -> DataFrame:
+    """(product_a, product_b, basket) for every two products of a basket, product_a < product_b.
+
+    With ``spread`` > 1 the left items of each basket are split over that many
+    buckets and the right items copied to each, so one basket's pairs are made
+    by ``spread`` tasks instead of one.
+    """
+    if spread <= 1:
+        left = items.select(basket, F.col("product_id").alias("product_a"))
+        right = items.select(basket, F.col("product_id").alias("product_b"))
+        keys = [basket]
+    else:
+        left = items.select(
+            basket, F.pmod(F.xxhash64("product_id"), F.lit(spread)).alias("_bucket"),
+            F.col("product_id").alias("product_a"),
+        )
+        right = items.select(
+            basket, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_bucket"),
+            F.col("product_id").alias("product_b"),
+        )
+        keys = [basket, "_bucket"]
+    return left.join(right, keys).where(F.col("product_a") < F.col("product_b")).select(
+        "product_a", "product_b", basket
+    )
+
+
+def _large_basket_count(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """For each (product_a, product_b), the number of large baskets holding both."""
+    with_a = pairs.join(
+        large.select("basket", F.col("product_id").alias("product_a")), "product_a"
+    )
+    both = with_a.join(
+        large.select("basket", F.col("product_id").alias("product_b")), ["basket", "product_b"]
+    )
+    return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
+
+
 def product_pairs_bought_together(
     clean: DataFrame, min_baskets: int = 2, large_basket: int = 200, spread: int = 64
 ) -> DataFrame:
-    """Unordered product pairs with the number of baskets holding both.
-
-    Pairs come from joining each basket's items with themselves on the
-    transaction id (product_a < product_b). Ordinary baskets are small, so each
-    contributes few pairs. Baskets with more than ``large_basket`` products are
-    joined on (transaction, bucket) instead, the left items split over
-    ``spread`` buckets and the right items copied to each bucket, so a single
-    huge basket is spread over many tasks rather than one. Pair counts are
-    summed with a partial aggregate and filtered to ``min_baskets``.
+    """Unordered product pairs with the number of baskets holding both (at least ``min_baskets``).
+
+    The count is exact without pairing up every product of a huge basket:
+
+    * Baskets with at most ``large_basket`` products pair their products
+      directly; each contributes a bounded number of pairs.
+    * Those pairs then add the number of large baskets holding both products,
+      found by joining with the large baskets' item lists.
+    * A pair seen in no small basket needs ``min_baskets`` large baskets, so
+      both of its products must be in that many large baskets. Only such
+      products are paired inside large baskets, spread over ``spread`` tasks
+      per basket. With ``min_baskets`` <= 1 every pair of a large basket is
+      itself part of the result, so all of them are paired.
     """
     items = basket_items(clean)
     sizes = items.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
     sized = items.join(sizes, "transaction_id")
-
     small = sized.where(F.col("_n") <= large_basket).select("transaction_id", "product_id")
-    left = small.select("transaction_id", F.col("product_id").alias("product_a"))
-    right = small.select("transaction_id", F.col("product_id").alias("product_b"))
-    small_pairs = left.join(right, "transaction_id").where(F.col("product_a") < F.col("product_b"))
-
-    big = sized.where(F.col("_n") > large_basket).select("transaction_id", "product_id")
-    big_left = big.select(
-        "transaction_id",
-        F.pmod(F.xxhash64("product_id"), F.lit(spread)).alias("_bucket"),
-        F.col("product_id").alias("product_a"),
+    large = sized.where(F.col("_n") > large_basket).select(
+        F.col("transaction_id").alias("basket"), "product_id"
     )
-    big_right = big.select(
-        "transaction_id",
-        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_bucket"),
-        F.col("product_id").alias("product_b"),
+
+    small_counts = _pairs_within(small, "transaction_id").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("_small")
     )
-    big_pairs = big_left.join(big_right, ["transaction_id", "_bucket"]).where(
-        F.col("product_a") < F.col("product_b")
+    seen = small_counts.join(
+        _large_basket_count(small_counts.select("product_a", "product_b"), large),
+        ["product_a", "product_b"],
+        "left",
+    ).select(
+        "product_a", "product_b",
+        (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("baskets"),
     )
 
-    pairs = small_pairs.select("product_a", "product_b").unionByName(
-        big_pairs.select("product_a", "product_b")
+    frequent = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_k")).where(
+        F.col("_k") >= max(min_baskets, 1)
     )
-    return (
-        pairs.groupBy("product_a", "product_b")
+    pruned = large.join(frequent.select("product_id"), "product_id", "left_semi")
+    only_large = (
+        _pairs_within(pruned, "basket", spread)
+        .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+        .join(small_counts.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
     )
+    return seen.unionByName(only_large).where(F.col("baskets") >= F.lit(min_baskets))
