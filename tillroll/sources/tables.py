@@ -76,3 +76,19 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
+
+
+def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read uploaded CSV files as (file_name, line_number, line), line numbers from 1.
+
+    Each file is read whole and split into its lines, which keeps line numbers
+    exact; this suits upload-sized files (one file is one row until it is
+    split). A trailing line break does not make an extra empty line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_replace("value", r"\r?\n$", "").alias("_text"),
+    )
+    return files.select(
+        "file_name", F.posexplode(F.split("_text", r"\r?\n")).alias("_pos", "line")
+    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_number"), "line")
