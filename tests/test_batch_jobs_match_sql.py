@@ -1,11 +1,11 @@
-"""Each batch job, run on Spark over sf0.01, returns the rows its reference SQL returns in DuckDB."""
+"""Each batch job, run on Spark over sf0.01, returns the rows its expected-result SQL returns in DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
-from tillroll.plans import reference_sql as sql
+from tillroll.plans import expected_sql as sql
 from tillroll.plans import sales_jobs as jobs
 
 CASES = {
@@ -60,7 +60,7 @@ def duck():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, name):
+def test_job_matches_expected_sql(spark, duck, name):
     job, query = CASES[name]
     actual = [tuple(r) for r in job(spark, data_dir("sf0.01")).collect()]
     expected = duck.execute(query).fetchall()

@@ -1,4 +1,4 @@
-"""Each raw-line job, run on Spark over sf0.01, returns the rows its reference SQL returns."""
+"""Each raw-line job, run on Spark over sf0.01, returns the rows its expected-result SQL returns."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
 from tillroll.plans import line_jobs as jobs
-from tillroll.plans import reference_sql as sql
+from tillroll.plans import expected_sql as sql
 
 CASES = {
     "parse_sales_lines": (jobs.parse_sales_lines, sql.PARSE_SALES_LINES_SQL),
@@ -22,7 +22,7 @@ def duck():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_line_job_matches_reference_sql(spark, duck, name):
+def test_line_job_matches_expected_sql(spark, duck, name):
     job, query = CASES[name]
     actual = [tuple(r) for r in job(spark, data_dir("sf0.01")).collect()]
     expected = duck.execute(query).fetchall()

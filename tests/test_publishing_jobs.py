@@ -1,4 +1,4 @@
-"""Publishing jobs: results match their reference SQL, and reruns replace rather than append."""
+"""Publishing jobs: results match their expected-result SQL, and reruns replace rather than append."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duck_for
 from tillroll.operators.dimensions import DimensionKeyError
 from tillroll.plans import publishing
-from tillroll.plans import reference_sql as sql
+from tillroll.plans import expected_sql as sql
 from tillroll.sources import tables
 
 CASES = {
@@ -33,7 +33,7 @@ def duck():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_publishing_job_matches_reference_sql(spark, duck, name):
+def test_publishing_job_matches_expected_sql(spark, duck, name):
     job, query = CASES[name]
     actual = [tuple(r) for r in job(spark, data_dir("sf0.01")).collect()]
     expected = duck.execute(query).fetchall()

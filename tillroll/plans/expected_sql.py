@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, written for DuckDB over the raw datasets.
+"""Expected-result SQL for the batch jobs, written for DuckDB over the raw datasets.
 
 Each constant states in plain SQL what one job returns, with the datasets
 registered as views under their own names (retail_sales, customer_records,

@@ -1,4 +1,4 @@
-"""Reference SQL for the feed jobs, written for DuckDB over the event_feed dataset.
+"""Expected-result SQL for the feed jobs, written for DuckDB over the event_feed dataset.
 
 Each constant states the final result of one streaming job after the whole
 feed has been taken in, in plain SQL. Tests run both and compare.
@@ -6,7 +6,7 @@ feed has been taken in, in plain SQL. Tests run both and compare.
 
 from __future__ import annotations
 
-from tillroll.plans.reference_sql import PARSED_TIME
+from tillroll.plans.expected_sql import PARSED_TIME
 
 _TEXT = "CASE WHEN json_type(j, '$.{f}') = 'NULL' THEN NULL ELSE j->>'{f}' END"
 
