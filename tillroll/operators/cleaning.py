@@ -48,10 +48,17 @@ def clean_sales(sales: DataFrame) -> DataFrame:
 
     A line is valid when its four ids are present, quantity > 0, the price is
     finite and >= 0 (zero is kept) and its time parses. Repeated lines stay.
+    The checks are plain comparisons (a NULL result drops the row), so the
+    id, quantity and price tests reach the Parquet scan as pushed filters.
     """
+    price = F.col("price")
     typed = with_line_revenue(with_event_timestamp(sales.select(*SALES_COLUMNS)))
     return typed.where(
-        ids_present() & positive_quantity() & valid_price() & F.col("event_timestamp").isNotNull()
+        ids_present()
+        & (F.col("quantity") > 0)
+        & (price >= 0)
+        & (price < F.lit(_INF))
+        & F.col("event_timestamp").isNotNull()
     ).select(*CLEAN_COLUMNS)
 
 
