@@ -51,6 +51,7 @@ CASES = {
     "monthly_sales_forecast": (jobs.monthly_sales_forecast, sql.MONTHLY_SALES_FORECAST_SQL),
     "hourly_sales_drop": (jobs.hourly_sales_drop, sql.HOURLY_SALES_DROP_SQL),
     "hourly_sales_drop_filled": (jobs.hourly_sales_drop_filled, sql.HOURLY_SALES_DROP_FILLED_SQL),
+    "monthly_cohort_retention": (jobs.monthly_cohort_retention, sql.MONTHLY_COHORT_RETENTION_SQL),
 }
 
 

@@ -229,3 +229,31 @@ def approx_order_value_quantiles(totals: DataFrame, accuracy: int = 10000) -> Da
         F.try_element_at("_q", F.lit(2)).alias("p90"),
         F.try_element_at("_q", F.lit(3)).alias("p99"),
     )
+
+
+def monthly_cohort_retention(enriched: DataFrame) -> DataFrame:
+    """Customers grouped by the UTC month of their first purchase, and how many of each
+    cohort buy again in every later month.
+
+    Sales are first reduced to distinct (customer, month) pairs with a partial
+    aggregate, so a very active customer contributes one row per month. Each
+    customer's first month comes from those pairs; cohort sizes and monthly
+    actives are then counted per (cohort, month). Columns: cohort_month,
+    year_month, months_since (0 for the cohort month), active_customers,
+    cohort_customers and retention = active_customers / cohort_customers.
+    """
+    active = enriched.select(
+        "customer_id", F.trunc(F.to_date("event_timestamp"), "month").alias("m")
+    ).distinct()
+    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    tagged = active.join(first, "customer_id")
+    per_month = tagged.groupBy("cohort", "m").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    return per_month.join(sizes, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.date_format("m", "yyyy-MM").alias("year_month"),
+        F.months_between("m", "cohort").cast("int").alias("months_since"),
+        "active_customers",
+        "cohort_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )

@@ -407,3 +407,14 @@ FROM silver s JOIN cust c ON s.customer_id = c.customer_id
               JOIN prod p ON s.product_id = p.product_id"""
 
 REFRESH_LAYERS_SQL = GOLD_TABLES_SQL
+
+MONTHLY_COHORT_RETENTION_SQL = _q(CTE_ENRICHED, """, active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', event_timestamp) AS m FROM enriched),
+first AS (SELECT customer_id, min(m) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_customers FROM first GROUP BY 1)
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, strftime(a.m, '%Y-%m') AS year_month,
+  CAST(datediff('month', f.cohort, a.m) AS INTEGER) AS months_since,
+  count(*) AS active_customers, s.cohort_customers,
+  count(*) / s.cohort_customers AS retention
+FROM active a JOIN first f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, a.m, s.cohort_customers""")

@@ -249,3 +249,7 @@ def customer_segments_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators import segments
 
     return segments.customer_segments_learned(load_enriched_sales(spark, data_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_cohort_retention(load_enriched_sales(spark, data_dir))
