@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,19 +23,22 @@ def hourly_sales_drop(
     An absolute floor, not a change from the previous hour. By default only
     hours with at least one sale are judged. With ``fill_gaps`` every hour from
     the hour of the first sale to the hour of the last counts, an hour without
-    sales as revenue 0. The hours are generated from the range of the hourly
-    aggregate itself (one small row), so the sales are aggregated once and the
-    spine is bounded by the time span.
+    sales as revenue 0: each hour with sales is followed by the empty hours up
+    to the next one (``lead`` over the hourly rows, bounded by the time span),
+    so the sales are read and aggregated once.
     """
     hours = hourly_revenue(sales)
     if fill_gaps:
-        span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-        spine = span.select(
-            F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+        one_hour = F.expr("INTERVAL 1 HOUR")
+        nxt = F.lead("hour_start").over(Window.orderBy("hour_start"))
+        spans = hours.select("*", F.coalesce(nxt - one_hour, F.col("hour_start")).alias("_last"))
+        filled = spans.select(
+            "hour_start", "revenue",
+            F.explode(F.sequence("hour_start", "_last", one_hour)).alias("_h"),
         )
-        hours = spine.join(hours, "hour_start", "left").select(
-            "hour_start",
-            (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
-            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        hours = filled.select(
+            F.col("_h").alias("hour_start"),
+            (F.col("_h") + one_hour).alias("hour_end"),
+            F.when(F.col("_h") == F.col("hour_start"), F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"),
         )
     return hours.where(F.col("revenue") < F.lit(threshold)).orderBy("hour_start")

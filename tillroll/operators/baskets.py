@@ -66,10 +66,14 @@ def product_pairs_bought_together(
       products are paired inside large baskets, spread over ``spread`` tasks
       per basket. With ``min_baskets`` <= 1 every pair of a large basket is
       itself part of the result, so all of them are paired.
+
+    Needs the session's checkpoint directory (see ``tillroll.session.work_root``).
     """
     items = basket_items(clean)
     sizes = items.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-    sized = items.join(sizes, "transaction_id")
+    # The sized item list feeds every branch below; it is materialized once in the
+    # session's checkpoint directory so the sales are not re-read for each branch.
+    sized = items.join(sizes, "transaction_id").checkpoint(eager=True)
     small = sized.where(F.col("_n") <= large_basket).select("transaction_id", "product_id")
     large = sized.where(F.col("_n") > large_basket).select(
         F.col("transaction_id").alias("basket"), "product_id"

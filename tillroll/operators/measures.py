@@ -48,30 +48,31 @@ def average_order_value(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def previous_month_sales(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Monthly totals beside the total of the preceding calendar month.
 
-    Monthly totals are joined with themselves shifted forward one calendar
-    month (a full outer join of two small aggregates, NULL-safe on the group
-    keys). The result has every month that has sales or follows a month with
-    sales: a gap month is never skipped, and the month after the last sale
-    appears with an empty current total.
+    Each monthly total is emitted twice, as the current total of its month and
+    as the previous total of the next calendar month; one more aggregate then
+    folds the two per month. This needs no join and reads the sales once. The
+    result has every month that has sales or follows a month with sales: a
+    gap month is never skipped, and the month after the last sale appears with
+    an empty current total.
     """
     by = list(by)
-    monthly = sales.groupBy(*by, month_start().alias("m")).agg(
-        F.sum("revenue").alias("total_sales")
+    monthly = sales.groupBy(*by, month_start().alias("m")).agg(F.sum("revenue").alias("_t"))
+    both = monthly.select(
+        *by,
+        F.explode(
+            F.array(
+                F.struct(F.col("m").alias("m"), F.col("_t").alias("cur"),
+                         F.lit(None).cast("double").alias("prev")),
+                F.struct(F.add_months("m", 1).alias("m"), F.lit(None).cast("double").alias("cur"),
+                         F.col("_t").alias("prev")),
+            )
+        ).alias("_e"),
     )
-    shifted = monthly.select(
-        *[F.col(b).alias(f"_p_{b}") for b in by],
-        F.add_months("m", 1).alias("_p_m"),
-        F.col("total_sales").alias("previous_month_sales"),
-    )
-    cond = [monthly[b].eqNullSafe(shifted[f"_p_{b}"]) for b in by] + [
-        monthly["m"] == shifted["_p_m"]
-    ]
-    joined = monthly.join(shifted, cond, "full_outer")
-    keys = [F.coalesce(monthly[b], shifted[f"_p_{b}"]).alias(b) for b in by]
-    m = F.coalesce(monthly["m"], shifted["_p_m"])
-    return joined.select(
-        *keys, year_month(m).alias("year_month"), "total_sales", "previous_month_sales"
+    folded = both.groupBy(*by, F.col("_e.m").alias("m")).agg(
+        F.max("_e.cur").alias("total_sales"), F.max("_e.prev").alias("previous_month_sales")
     )
+    return folded.select(*by, year_month(F.col("m")).alias("year_month"), "total_sales",
+                         "previous_month_sales")
 
 
 def growth(current: Column, previous: Column) -> Column:

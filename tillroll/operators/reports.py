@@ -138,25 +138,28 @@ def quarterly_sales(dated_fact: DataFrame) -> DataFrame:
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Sales and distinct transactions for every day from the first to the last sale date.
 
-    Days are generated from the date range of the daily aggregate itself (one
-    small row), so the fact is aggregated once; empty days show 0.
+    The fact is aggregated per day once. Each day with sales is then followed
+    by the empty days up to the next day with sales (``lead`` over the daily
+    rows, one row per day, so bounded by the time span), which are filled in
+    with zeros. No spine is joined and the fact is read once.
     """
     daily = fact.groupBy("event_date").agg(
         F.sum("revenue").alias("total_sales"),
         F.count_distinct("transaction_id").alias("transactions"),
     )
-    days = daily.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date")
+    nxt = F.lead("event_date").over(Window.orderBy("event_date"))
+    spans = daily.select(
+        "*", F.coalesce(F.date_sub(nxt, 1), F.col("event_date")).alias("_last")
     )
-    return (
-        days.join(daily, days["date"] == daily["event_date"], "left")
-        .select(
-            "date",
-            F.coalesce("total_sales", F.lit(0.0)).alias("total_sales"),
-            F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
-        )
-        .orderBy("date")
+    days = spans.select(
+        "*", F.explode(F.sequence("event_date", "_last", F.expr("INTERVAL 1 DAY"))).alias("date")
     )
+    same = F.col("date") == F.col("event_date")
+    return days.select(
+        "date",
+        F.when(same, F.col("total_sales")).otherwise(F.lit(0.0)).alias("total_sales"),
+        F.when(same, F.col("transactions")).otherwise(F.lit(0)).cast("bigint").alias("transactions"),
+    ).orderBy("date")
 
 
 def top_products_by_city(enriched: DataFrame, n: int = 3) -> DataFrame:
@@ -236,24 +239,26 @@ def monthly_cohort_retention(enriched: DataFrame) -> DataFrame:
     cohort buy again in every later month.
 
     Sales are first reduced to distinct (customer, month) pairs with a partial
-    aggregate, so a very active customer contributes one row per month. Each
-    customer's first month comes from those pairs; cohort sizes and monthly
-    actives are then counted per (cohort, month). Columns: cohort_month,
-    year_month, months_since (0 for the cohort month), active_customers,
-    cohort_customers and retention = active_customers / cohort_customers.
+    aggregate, so a very active customer contributes one row per month. A
+    window over each customer's months (a few dozen rows at most) gives the
+    cohort; actives are counted per (cohort, month), and the cohort's size is
+    its count in the cohort month itself. Columns: cohort_month, year_month,
+    months_since (0 for the cohort month), active_customers, cohort_customers
+    and retention = active_customers / cohort_customers.
     """
     active = enriched.select(
         "customer_id", F.trunc(F.to_date("event_timestamp"), "month").alias("m")
     ).distinct()
-    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
-    tagged = active.join(first, "customer_id")
+    tagged = active.select("m", F.min("m").over(Window.partitionBy("customer_id")).alias("cohort"))
     per_month = tagged.groupBy("cohort", "m").agg(F.count(F.lit(1)).alias("active_customers"))
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
-    return per_month.join(sizes, "cohort").select(
+    size = F.max(F.when(F.col("m") == F.col("cohort"), F.col("active_customers"))).over(
+        Window.partitionBy("cohort")
+    )
+    return per_month.select(
         F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
         F.date_format("m", "yyyy-MM").alias("year_month"),
         F.months_between("m", "cohort").cast("int").alias("months_since"),
         "active_customers",
-        "cohort_customers",
-        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+        size.alias("cohort_customers"),
+        (F.col("active_customers") / size).alias("retention"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.timeparse import parse_sales_time
 
 from tillroll.operators import alerts, baskets, cleaning, dimensions, measures, reports, star
-from tillroll.session import use_utc
+from tillroll.session import use_utc, work_root
 from tillroll.sources import tables
 
 
@@ -192,6 +192,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def product_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_root(spark)
     return baskets.product_pairs_bought_together(load_clean_sales(spark, data_dir))
 
 
