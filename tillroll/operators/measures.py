@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_amount, to_cents
@@ -112,9 +112,10 @@ def _winners(candidates: Column) -> tuple[Column, Column]:
 def top_category(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The highest-selling category per group, ties listed together.
 
-    Sales are first summed per (group, category); each group then keeps its
-    categories in one small array (bounded by the number of categories) from
-    which the winners are picked. Rows without a category take no part.
+    Sales are first summed per (group, category). A window over each group's
+    category totals (spillable, one row per category) finds the best total at
+    cents, and only the tied winners are collected and joined into the text.
+    Rows without a category take no part.
     """
     per_category = (
         sales.where(F.col("category").isNotNull())
@@ -124,7 +125,10 @@ def top_category(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.sum(exact_amount(F.col("quantity"), F.col("price"))).alias("_exact"),
         )
     )
-    grouped = per_category.groupBy(*by).agg(F.collect_list(_category_candidates()).alias("_c"))
+    cents = to_cents(F.col("_exact"))
+    ranked = per_category.withColumn("_best", F.max(cents).over(Window.partitionBy(*by)))
+    winners = ranked.where(cents == F.col("_best"))
+    grouped = winners.groupBy(*by).agg(F.collect_list(_category_candidates()).alias("_c"))
     top, first_total = _winners(F.col("_c"))
     return grouped.select(*by, top.alias("top_category"), first_total.alias("category_sales"))
 
