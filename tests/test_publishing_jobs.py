@@ -85,3 +85,13 @@ def test_conflicting_dimension_key_stops_refresh_before_writing(spark, scratch_d
         publishing.refresh_layers(spark, data_dir("odd"), root)
     assert not os.path.exists(os.path.join(root, "gold"))
     assert not os.path.exists(os.path.join(root, "silver"))
+
+
+def test_date_partitioned_fact_reads_back_the_same_rows(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    plain = publishing.refresh_layers(spark, d, os.path.join(scratch_dir, "plain"))
+    root = os.path.join(scratch_dir, "by-date")
+    parted = publishing.refresh_layers(spark, d, root, fact_partition_by=["event_date"])
+    assert parted.columns == plain.columns
+    assert sorted(map(tuple, parted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert any(name.startswith("event_date=") for name in os.listdir(os.path.join(root, "gold", "fact_sales")))

@@ -22,9 +22,11 @@ from tillroll.sources import tables
 from tillroll.sources.sinks import replace_table
 
 
-def _publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    replace_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+def _publish(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    replace_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # Batch reports
@@ -93,14 +95,20 @@ def silver_tables(spark: SparkSession, bronze_dir: str, silver_dir: str) -> Data
     return _publish(spark, lines.silver_sales(raw_lines), f"{silver_dir}/sales")
 
 
-def gold_tables(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
+def gold_tables(
+    spark: SparkSession, silver_dir: str, gold_dir: str, fact_partition_by: list[str] | None = None
+) -> DataFrame:
     """Build gold from silver: fact_sales, dim_customer, dim_product, agg_city_sales and
-    agg_product_sales. Nothing is written if a dimension key repeats. Returns the gold fact."""
+    agg_product_sales. Nothing is written if a dimension key repeats. Returns the gold fact.
+
+    ``fact_partition_by`` (for example ``["event_date"]``) writes the fact in one
+    folder per value, so date-filtered readers prune whole folders.
+    """
     sales = spark.read.parquet(f"{silver_dir}/sales")
     customers = dimensions.dim_customer(spark.read.parquet(f"{silver_dir}/customers"))
     products = dimensions.dim_product(spark.read.parquet(f"{silver_dir}/products"))
     fact = star.fact_sales(star.enriched_sales(sales, customers, products))
-    fact = _publish(spark, fact, f"{gold_dir}/fact_sales")
+    fact = _publish(spark, fact, f"{gold_dir}/fact_sales", fact_partition_by)
     dim_c = _publish(spark, customers, f"{gold_dir}/dim_customer")
     dim_p = _publish(spark, products, f"{gold_dir}/dim_product")
     with_city = fact.join(dim_c.select("customer_id", "city"), "customer_id")
@@ -121,12 +129,14 @@ def gold_reports(spark: SparkSession, gold_dir: str, report_dir: str) -> None:
     replace_table(reports.revenue_by_city(modeled), f"{report_dir}/gold_city_revenue")
 
 
-def refresh_layers(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def refresh_layers(
+    spark: SparkSession, data_dir: str, root: str, fact_partition_by: list[str] | None = None
+) -> DataFrame:
     """One repeatable refresh from raw datasets to bronze, silver, gold and published reports."""
     use_utc(spark)
     bronze_ingest(spark, raw_sources(spark, data_dir), f"{root}/bronze")
     silver_tables(spark, f"{root}/bronze", f"{root}/silver")
-    fact = gold_tables(spark, f"{root}/silver", f"{root}/gold")
+    fact = gold_tables(spark, f"{root}/silver", f"{root}/gold", fact_partition_by)
     gold_reports(spark, f"{root}/gold", f"{root}/reports")
     return fact
 
