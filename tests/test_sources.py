@@ -89,3 +89,11 @@ def test_enrichment_on_repeated_dimension_rows(spark):
     products = spark.createDataFrame([("p1", "Tools", "X")], "product_id string, category string, brand string")
     out = star.enriched_sales(cleaning.clean_sales(sales), customers, products)
     assert sorted(r["city"] for r in out.collect()) == ["Lima", "Oslo", "Rome"]
+
+
+def test_sizing_scales_with_input_and_is_capped():
+    from tillroll.session import sizing_conf
+
+    assert sizing_conf(10**6, 8)["spark.sql.shuffle.partitions"] == "24"
+    assert sizing_conf(10**12, 80)["spark.sql.shuffle.partitions"] == str(-(-10**12 // (128 << 20)))
+    assert sizing_conf(100 * 10**12, 8000)["spark.sql.shuffle.partitions"] == "100000"

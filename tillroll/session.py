@@ -22,6 +22,31 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(
+    input_bytes: int,
+    cores: int,
+    target_partition_bytes: int = 128 << 20,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Shuffle and scan sizing for a given input volume and cluster size.
+
+    The initial shuffle partition count is one partition per
+    ``target_partition_bytes`` of input, at least three waves of tasks over all
+    cores and at most ``max_partitions`` (beyond that the per-partition
+    bookkeeping on the driver outweighs the gain; shuffled data is far smaller
+    than the raw input once columns are pruned and aggregates are partial).
+    Adaptive execution then coalesces partitions that turn out small. Scans
+    split files into pieces of the target size.
+    """
+    wanted = -(-input_bytes // target_partition_bytes)
+    partitions = min(max(3 * cores, wanted), max(max_partitions, 3 * cores))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "tillroll", master: str | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with RECOMMENDED_CONF plus the given overrides."""
     builder = SparkSession.builder.appName(app_name)
