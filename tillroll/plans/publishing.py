@@ -14,7 +14,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, dashboard, dimensions, lines, reports, star
 from tillroll.session import new_run_dir, use_utc
