@@ -95,3 +95,30 @@ def test_date_partitioned_fact_reads_back_the_same_rows(spark, scratch_dir):
     assert parted.columns == plain.columns
     assert sorted(map(tuple, parted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert any(name.startswith("event_date=") for name in os.listdir(os.path.join(root, "gold", "fact_sales")))
+
+
+def test_layers_from_raw_files(spark, scratch_dir):
+    # Made-up store uploads and exports written as files.
+    root = os.path.join(scratch_dir, "raw-files")
+    os.makedirs(os.path.join(root, "uploads", "S1"))
+    with open(os.path.join(root, "uploads", "S1", "day1.csv"), "w", encoding="utf-8") as f:
+        f.write("transaction_id,customer_id,product_id,store_id,quantity,price,timestamp\n"
+                "u1,c1,p1,S1,2,10.50,2024-05-01 10:00:00\n"
+                "u2,c2,p1,S1,x,10.50,2024-05-01 11:00:00\n"
+                'u3,c1,"p2",S1,1,3,2024-05-02\n')
+    with open(os.path.join(root, "customers.csv"), "w", encoding="utf-8") as f:
+        f.write("customer_id,name,city,segment\nc1,Ann,Oslo,Regular\nc1,Ann,Oslo,Regular\n")
+    with open(os.path.join(root, "products.csv"), "w", encoding="utf-8") as f:
+        f.write("product_id,category,brand\np1,Audio,Kelvo\np2,Toys,Brix\n")
+    sources = publishing.raw_file_sources(
+        spark, os.path.join(root, "uploads"), os.path.join(root, "customers.csv"),
+        os.path.join(root, "products.csv"),
+    )
+    sources["returns"] = lambda: spark.read.text(os.path.join(root, "missing"))
+    out = os.path.join(root, "lake")
+    landed = publishing.bronze_ingest(spark, sources, os.path.join(out, "bronze"))
+    assert set(landed) == {"sales_lines", "customers", "products"}
+    silver = publishing.silver_tables(spark, os.path.join(out, "bronze"), os.path.join(out, "silver"))
+    assert sorted(r["transaction_id"] for r in silver.collect()) == ["u1", "u3"]
+    fact = publishing.gold_tables(spark, os.path.join(out, "silver"), os.path.join(out, "gold"))
+    assert sorted((r["transaction_id"], r["revenue"]) for r in fact.collect()) == [("u1", 21.0), ("u3", 3.0)]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, dashboard, dimensions, lines, reports, star
 from tillroll.session import new_run_dir, use_utc
 from tillroll.sources import tables
+from tillroll.sources.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tillroll.sources.sinks import replace_table
 
 
@@ -79,6 +80,18 @@ def raw_sources(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], Da
     }
 
 
+def raw_file_sources(
+    spark: SparkSession, uploads_path: str, customers_path: str, products_path: str
+) -> dict[str, Callable[[], DataFrame]]:
+    """Openers of raw files for ``bronze_ingest``: uploaded sales CSV files (landed as
+    numbered lines, unparsed) and headed CSV exports of customers and products."""
+    return {
+        BRONZE_SALES_LINES: lambda: tables.read_upload_lines(spark, uploads_path),
+        BRONZE_CUSTOMERS: lambda: tables.read_csv(spark, customers_path, CUSTOMER_SCHEMA),
+        BRONZE_PRODUCTS: lambda: tables.read_csv(spark, products_path, PRODUCT_SCHEMA),
+    }
+
+
 def silver_tables(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFrame:
     """Type and validate bronze into silver sales, customers and products.
 

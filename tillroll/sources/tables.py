@@ -72,20 +72,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one row per line, with the file each line came from."""
-    return spark.read.text(path).select(
+    """Read text files (in sub-folders too) as one row per line, with the file each came from."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded CSV files as (file_name, line_number, line), line numbers from 1.
+    """Read uploaded CSV files (in sub-folders too, such as one per store) as
+    (file_name, line_number, line), line numbers from 1.
 
     Each file is read whole and split into its lines, which keeps line numbers
     exact; this suits upload-sized files (one file is one row until it is
     split). A trailing line break does not make an extra empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.regexp_replace("value", r"\r?\n$", "").alias("_text"),
     )
