@@ -52,6 +52,7 @@ CASES = {
     "hourly_sales_drop": (jobs.hourly_sales_drop, sql.HOURLY_SALES_DROP_SQL),
     "hourly_sales_drop_filled": (jobs.hourly_sales_drop_filled, sql.HOURLY_SALES_DROP_FILLED_SQL),
     "monthly_cohort_retention": (jobs.monthly_cohort_retention, sql.MONTHLY_COHORT_RETENTION_SQL),
+    "product_price_history": (jobs.product_price_history, sql.PRODUCT_PRICE_HISTORY_SQL),
 }
 
 

@@ -262,3 +262,19 @@ def monthly_cohort_retention(enriched: DataFrame) -> DataFrame:
         size.alias("cohort_customers"),
         (F.col("active_customers") / size).alias("retention"),
     )
+
+
+def product_price_history(enriched: DataFrame) -> DataFrame:
+    """Every price each product sold at, with when it was first and last seen and how
+    much sold at it; shows price changes and promotions over time.
+
+    One partial-then-final aggregate over (product_id, price). Columns:
+    product_id, price, first_sold, last_sold, lines, units and revenue.
+    """
+    return enriched.groupBy("product_id", "price").agg(
+        F.min("event_timestamp").alias("first_sold"),
+        F.max("event_timestamp").alias("last_sold"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )

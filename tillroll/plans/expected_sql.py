@@ -418,3 +418,8 @@ SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, strftime(a.m, '%Y-%m') AS ye
   count(*) / s.cohort_customers AS retention
 FROM active a JOIN first f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
 GROUP BY f.cohort, a.m, s.cohort_customers""")
+
+PRODUCT_PRICE_HISTORY_SQL = _q(CTE_ENRICHED, """SELECT product_id, price,
+  min(event_timestamp) AS first_sold, max(event_timestamp) AS last_sold, count(*) AS lines,
+  CAST(sum(quantity) AS BIGINT) AS units, sum(revenue) AS revenue
+FROM enriched GROUP BY product_id, price""")

@@ -254,3 +254,7 @@ def customer_segments_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_cohort_retention(load_enriched_sales(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_price_history(load_enriched_sales(spark, data_dir))
