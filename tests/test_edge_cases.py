@@ -255,3 +255,8 @@ def test_product_pairs_match_brute_force_with_huge_baskets(spark, min_baskets):
     got = {(r[0], r[1]): r[2] for r in
            baskets.product_pairs_bought_together(clean, min_baskets, large_basket=8, spread=4).collect()}
     assert got == _brute_force_pairs(items, min_baskets)
+
+
+def test_hours_can_be_shifted_by_half_an_hour(frames):
+    hours = [r["hour_start"] for r in alerts.hourly_sales_drop(frames["fact"], start_time="30 minutes").collect()]
+    assert hours == [dt.datetime(2024, 2, 29, 2, 30), dt.datetime(2024, 3, 1, 8, 30)]

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hourly_revenue(sales: DataFrame, ts: str = "event_timestamp") -> DataFrame:
-    """Revenue per tumbling UTC clock hour; a sale exactly on the hour opens that hour."""
-    return sales.groupBy(F.window(ts, "1 hour").alias("w")).agg(
+def hourly_revenue(
+    sales: DataFrame, ts: str = "event_timestamp", start_time: str | None = None
+) -> DataFrame:
+    """Revenue per tumbling hour; a sale exactly on the hour opens that hour.
+
+    Hours are UTC clock hours; ``start_time`` (for example "30 minutes") shifts
+    them, for a local clock whose offset from UTC is not whole hours.
+    """
+    window = F.window(ts, "1 hour", startTime=start_time) if start_time else F.window(ts, "1 hour")
+    return sales.groupBy(window.alias("w")).agg(
         F.sum("revenue").alias("revenue")
     ).select(
         F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "revenue"
@@ -16,7 +23,10 @@ def hourly_revenue(sales: DataFrame, ts: str = "event_timestamp") -> DataFrame:
 
 
 def hourly_sales_drop(
-    sales: DataFrame, threshold: float = 10000.0, fill_gaps: bool = False
+    sales: DataFrame,
+    threshold: float = 10000.0,
+    fill_gaps: bool = False,
+    start_time: str | None = None,
 ) -> DataFrame:
     """Clock hours whose revenue is strictly below ``threshold``.
 
@@ -27,7 +37,7 @@ def hourly_sales_drop(
     to the next one (``lead`` over the hourly rows, bounded by the time span),
     so the sales are read and aggregated once.
     """
-    hours = hourly_revenue(sales)
+    hours = hourly_revenue(sales, start_time=start_time)
     if fill_gaps:
         one_hour = F.expr("INTERVAL 1 HOUR")
         nxt = F.lead("hour_start").over(Window.orderBy("hour_start"))
