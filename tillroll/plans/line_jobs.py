@@ -15,16 +15,20 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw upload lines kept by the lenient line rule, typed."""
     return lines.parse_sales_lines(_lines(spark, data_dir))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw upload lines the lenient rule skips, with the reason."""
     return lines.rejected_lines(_lines(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per product straight from the raw upload lines."""
     return lines.revenue_by_product(_lines(spark, data_dir))
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw upload lines typed and validated with the strict rule."""
     return lines.silver_sales(_lines(spark, data_dir))
