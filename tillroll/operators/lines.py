@@ -29,14 +29,14 @@ def _field(i: int) -> Column:
     return F.try_element_at(F.col("_f"), F.lit(i))
 
 
-def _line_checks() -> tuple[Column, Column]:
+def _typed_quantity_price() -> tuple[Column, Column]:
     quantity = whole_number(_field(5), "bigint")
     price = decimal_number(_field(6))
     return quantity, price
 
 
 def _rejection_reason() -> Column:
-    quantity, price = _line_checks()
+    quantity, price = _typed_quantity_price()
     return (
         F.when(F.coalesce(_field(1) == "transaction_id", F.lit(False)), F.lit("header"))
         .when(F.size("_f") != 7, F.lit("field_count"))
@@ -53,7 +53,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     price DOUBLE, the rest text, untrimmed, empty as NULL) and revenue =
     quantity * price. Repeated lines are kept.
     """
-    quantity, price = _line_checks()
+    quantity, price = _typed_quantity_price()
     typed = _with_fields(lines).where(_rejection_reason().isNull()).select(
         "file_name",
         "line_number",
