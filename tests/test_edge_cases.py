@@ -260,3 +260,21 @@ def test_product_pairs_match_brute_force_with_huge_baskets(spark, min_baskets):
 def test_hours_can_be_shifted_by_half_an_hour(frames):
     hours = [r["hour_start"] for r in alerts.hourly_sales_drop(frames["fact"], start_time="30 minutes").collect()]
     assert hours == [dt.datetime(2024, 2, 29, 2, 30), dt.datetime(2024, 3, 1, 8, 30)]
+
+
+def test_cent_totals_do_not_depend_on_partitioning(spark):
+    import random
+
+    # Made-up lines whose prices have three decimals, so half-cent totals are common.
+    rng = random.Random(5)
+    rows = [(f"t{i}", "c1", f"p{i % 7}", "s1", rng.randint(1, 9), rng.randint(1, 99999) / 1000.0,
+             "2024-01-01 10:00:00", "Oslo", "Gold", "Tools", "X") for i in range(5000)]
+    df = spark.createDataFrame(
+        rows, "transaction_id string, customer_id string, product_id string, store_id string, quantity int, "
+              "price double, timestamp string, city string, segment string, category string, brand string")
+    df = df.withColumn("revenue", F.col("quantity") * F.col("price"))
+    results = set()
+    for parts in (1, 3, 16):
+        out = reports.product_sales(df.repartition(parts)).collect()
+        results.add(tuple(sorted((r["product_id"], r["total_revenue"]) for r in out)))
+    assert len(results) == 1
