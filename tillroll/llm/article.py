@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.llm.batches import map_texts
+from tillroll.llm.batches import map_column, texts_of
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -126,7 +126,7 @@ def extract_articles(pages: DataFrame, html_col: str = "html") -> DataFrame:
     through, except one named ``text``; repeated rows stay.
     """
     def prepare():
-        return lambda pages: [pa.array([main_text(p) for p in pages], pa.string())]
+        return lambda column: [pa.array([main_text(p) for p in texts_of(column)], pa.string())]
 
     clean = pages if html_col == "text" else pages.drop("text")
-    return map_texts(clean, html_col, prepare, "text string")
+    return map_column(clean, html_col, prepare, "text string")

@@ -1,4 +1,4 @@
-"""Run a Python function over the texts of a DataFrame, one Arrow batch at a time."""
+"""Run a Python function over one column of a DataFrame, one Arrow batch at a time."""
 
 from __future__ import annotations
 
@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def map_texts(
+def texts_of(column: pa.Array) -> list[str]:
+    """An Arrow column of strings as a list; null is read as empty."""
+    return [text or "" for text in column.to_pylist()]
+
+
+def map_column(
     df: DataFrame,
     column: str,
-    prepare: Callable[[], Callable[[list[str]], list[pa.Array]]],
+    prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]],
     fields: str,
 ) -> DataFrame:
     """Replace ``column`` by the ``fields`` that a function computes from it.
 
-    ``prepare`` runs once per task and returns the function, which turns a list of
-    texts (null read as empty) into one Arrow array per field. All other columns
-    pass through, so select only what is needed first.
+    ``prepare`` runs once per task and returns the function, which turns a batch of the
+    column into one Arrow array per field. All other columns pass through, so select
+    only what is needed first.
     """
     added = StructType.fromDDL(fields)
     kept = [f for f in df.schema.fields if f.name != column]
@@ -31,8 +36,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
-            yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + function(texts), names)
+            results = function(batch.column(len(kept)))
+            yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + results, names)
 
     return ordered.mapInArrow(run, schema)
 

@@ -1,13 +1,16 @@
 """Byte-level BPE encoding and decoding with a public tokenizer's vocabulary.
 
-The merges are applied to many words at once. An index maps each pair of neighbouring
-symbols to all its positions in the task's new words. The pair with the lowest rank is
-merged at all its positions, which only touches the index entries of its neighbours.
+The merges are applied to all new words of a batch at once. An index maps each pair of
+neighbouring symbols to all its positions. Ranks are applied in ascending order, each at
+all positions of its pair, and only the index entries of changed neighbours are updated.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import sys
+import unicodedata
 from collections import defaultdict
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -15,17 +18,30 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
-from tillroll.llm.batches import map_texts
+from tillroll.llm.batches import map_column, texts_of
 
-# How byte-level vocabularies split a text into words before merging.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-# Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Characters in remembered words, above which a worker starts afresh.
+REMEMBERED_CHARACTERS = 1 << 26
+END, GONE = -1, -2
+WHITE_SPACE = [chr(i) for i in range(0x3001) if chr(i).isspace() and not 0x1C <= i <= 0x1F]
+
+
+@lru_cache(maxsize=1)
+def word_pattern() -> re.Pattern:
+    """How byte-level vocabularies split a text into words before merging."""
+    def characters(category: str) -> str:
+        members = [i for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i))[0] == category]
+        starts = [a for a, b in zip(members, [None, *members]) if b is None or a > b + 1]
+        ends = [a for a, b in zip(members, [*members[1:], None]) if b is None or b > a + 1]
+        return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
+
+    letter, number, space = characters("L"), characters("N"), "".join(map(re.escape, WHITE_SPACE))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -45,80 +61,131 @@ class PairIndexCodec:
         model = json.loads(definition)
         vocabulary, symbols = model["model"]["vocab"], _byte_symbols()
         self.added = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.bytes_of = {i: t.encode() for t, i in self.added.items()}
+        self.bytes_of = [b""] * (max([*vocabulary.values(), *self.added.values()]) + 1)
         for token, i in vocabulary.items():
-            if i not in self.bytes_of:
-                self.bytes_of[i] = bytes(symbols[c] for c in token)
-        self.byte_ids = [0] * 256
+            self.bytes_of[i] = bytes(symbols.get(c, 63) for c in token)
+        for token, i in self.added.items():
+            self.bytes_of[i] = token.encode()
+        self.byte_ids = np.zeros(256, np.int32)
         for character, byte in symbols.items():
             self.byte_ids[byte] = vocabulary[character]
-        # Each mergeable pair of ids with its rank and the id it becomes.
-        self.merges = {}
-        for rank, pair in enumerate(model["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
+        # For each rank the two ids that merge and the id that they become.
+        self.merges = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], np.int64)
+        keys = self.merges[:, 0] << 32 | self.merges[:, 1]
+        self.key_ranks = np.append(np.argsort(keys, kind="stable"), len(keys))
+        self.keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
         marks = sorted(self.added, key=len, reverse=True)
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.known: dict[str, list[int]] = {}
-
-    def _words(self, text: str) -> list[str]:
-        if self.marks is None or not any(mark in text for mark in self.added):
-            return WORDS.findall(text)
-        parts = self.marks.split(text)
-        return list(chain.from_iterable([p] if p in self.added else WORDS.findall(p) for p in parts))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words together and remember them."""
-        ids: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(ids))
-            ids.extend([self.byte_ids[b] for b in word.encode("utf-8", "surrogatepass")])
-            ids.append(-1)  # no pair reaches over the end of a word
-        merges, places = self.merges, defaultdict(list)
-        for position, pair in enumerate(zip(ids, ids[1:])):
-            if pair in merges:
-                places[pair].append(position)
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        active = [(merges[pair][0], pair) for pair in places]
+        self.marks = re.compile("(" + "|".join(map(re.escape, marks)) + ")") if marks else None
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no remembered chunks: on their own, and such as follow a space."""
+        self.known = {"": b""} | {mark: np.int32(i).tobytes() for mark, i in self.added.items()}
+        self.spaced: dict[str, bytes] = {}
+        self.known_characters = 0
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or the number of ranks if it never merges."""
+        keys = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(self.keys, keys)
+        return np.where((self.keys[found] == keys) & (left >= 0), self.key_ranks[found], len(self.merges))
+
+    def _merge(self, ids: np.ndarray) -> None:
+        """Apply all merges in place; positions that a merge used up become GONE."""
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        places: dict[int, list[np.ndarray]] = defaultdict(list)
+        active: list[int] = []
+
+        def index(ranks: np.ndarray, positions: np.ndarray) -> None:
+            merging = ranks < len(self.merges)
+            ranks, positions = ranks[merging], positions[merging]
+            order = np.argsort(ranks, kind="stable")
+            ranks, positions = ranks[order], positions[order]
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            bounds = [0, *cuts.tolist(), len(ranks)]
+            for start, end in zip(bounds, bounds[1:]):
+                if end > start:
+                    rank = int(ranks[start])
+                    if rank not in places:
+                        heappush(active, rank)
+                    places[rank].append(positions[start:end])
+
+        index(self._ranks(ids[:-1], ids[1:]), np.arange(len(ids) - 1))
         heapify(active)
         while active:
-            _, pair = heappop(active)
-            (left, right), (_, merged) = pair, merges[pair]
-            for i in sorted(places.pop(pair)):
-                j = after[i]
-                if ids[i] != left or ids[j] != right:
-                    continue  # a neighbouring merge took one of the two
-                ids[i], ids[j] = merged, -2
-                k = after[i] = after[j]
-                before[k] = i
-                for position, new in ((before[i], (ids[before[i]], merged)), (i, (merged, ids[k]))):
-                    if new in merges:
-                        if new not in places:
-                            heappush(active, (merges[new][0], new))
-                        places[new].append(position)
-        for word, i in zip(words, starts):
-            tokens = []
-            while ids[i] != -1:
-                tokens.append(ids[i])
-                i = after[i]
-            self.known[word] = tokens
+            rank = heappop(active)
+            left, right, merged = self.merges[rank].tolist()
+            found = places.pop(rank)
+            at = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+            at = at[(ids[at] == left) & (ids[after[at]] == right)]
+            if left == right and len(at) > 1:
+                # In a run of equal symbols every second pair merges, from the left.
+                place, chained = np.arange(len(at)), np.r_[False, after[at[:-1]] == at[1:]]
+                at = at[(place - np.maximum.accumulate(np.where(chained, 0, place))) % 2 == 0]
+            if not len(at):
+                continue
+            used = after[at]
+            ids[at], ids[used] = merged, GONE
+            after[at] = following = after[used]
+            before[following] = at
+            previous = before[at]
+            changed = np.concatenate([previous, at])
+            index(
+                self._ranks(ids[changed], np.concatenate([ids[at], ids[following]])), changed
+            )
+
+    def _learn(self, chunks: list[str]) -> list[bytes]:
+        """The ids of many chunks of text, encoded together."""
+        split = word_pattern().findall
+        # Letters alone are one word, with or without a space before them.
+        words = [[c] if c.isalpha() or c[0] == " " and c[1:].isalpha() else split(c) for c in chunks]
+        encoded = [w.encode("utf-8", "surrogatepass") for w in chain.from_iterable(words)]
+        # One END before each word keeps pairs from reaching over it.
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
+        starts = np.cumsum(sizes) - sizes
+        ids = np.full(int(sizes.sum()) + 1, END, np.int32)
+        inside = np.ones(len(ids), bool)
+        inside[starts] = inside[-1] = False
+        ids[inside] = self.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
+        self._merge(ids)
+        first = starts[np.cumsum([0] + [len(w) for w in words[:-1]])]
+        tokens = ids >= 0
+        ends = (4 * np.append(np.cumsum(tokens)[first], tokens.sum())).tolist()
+        flat = ids[tokens].tobytes()
+        self.known_characters += sum(map(len, chunks))
+        return [flat[start:end] for start, end in zip(ends, ends[1:])]
+
+    def _chunks(self, text: str) -> tuple[list[str], list[str]]:
+        """Cut a text where no word can reach over the cut: chunks, then those after a space."""
+        if self.marks is not None and any(mark in text for mark in self.added):
+            parts = self.marks.split(text)
+            return [w for p in parts for w in ([p] if p in self.added else word_pattern().findall(p))], []
+        if any(space + " " in text for space in WHITE_SPACE):
+            return word_pattern().findall(text), []
+        first, *others = text.split(" ")
+        return [first], others
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        self.known |= {mark: [i] for mark, i in self.added.items()}
-        split = [self._words(text) for text in texts]
-        new = set().union(*split).difference(self.known)
-        if new:
-            self._learn(sorted(new))
-        look_up = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(look_up, words)), np.int32) for words in split]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of token ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        if self.known_characters > REMEMBERED_CHARACTERS:
+            self._forget()
+        split = [self._chunks(text) for text in texts]
+        new = list(set().union(*(first for first, _ in split)).difference(self.known))
+        spaced = list(set().union(*(others for _, others in split)).difference(self.spaced))
+        if new or spaced:
+            learned = self._learn(new + [" " + part for part in spaced])
+            self.known.update(zip(new, learned))
+            self.spaced.update(zip(spaced, learned[len(new):]))
+        known, after_space = self.known.__getitem__, self.spaced.__getitem__
+        return [
+            np.frombuffer(b"".join(chain(map(known, first), map(after_space, others))), np.int32)
+            for first, others in split
+        ]
+
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes that a list of token ids stands for."""
+        return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
@@ -127,18 +194,6 @@ def codec(definition: str) -> PairIndexCodec:
     return PairIndexCodec(definition)
 
 
-def in_slices(texts: list[str], characters: int = 1 << 22):
-    """Cut a list of texts where about ``characters`` have been passed."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= characters:
-            yield texts[start : i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
-
-
 def read_definition(tokenizer_file: str) -> str:
     """A tokenizer's JSON file, read once where the job is planned; its size is that of the vocabulary."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -155,22 +210,33 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     def prepare():
         coder = codec(shared.value)
 
-        def run(texts):
-            found = [ids for part in in_slices(texts) for ids in coder.encode(part)]
+        def run(column):
+            found = coder.encode(texts_of(column))
             ends = np.cumsum([0] + [len(ids) for ids in found], dtype=np.int64).astype(np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, np.int32)
             return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
         return run
 
-    return map_texts(docs, text_col, prepare, "ids array<int>")
+    return map_column(docs, text_col, prepare, "ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
-    """Replace the ids column by ``text``, the text that the ids stand for (null: empty)."""
+    """Replace the ids column by ``text``, the text that the ids stand for (null: empty).
+
+    Bytes that are not UTF-8 become U+FFFD.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def prepare():
         coder = codec(shared.value)
-        return lambda lists: [pa.array([coder.decode(ids) for ids in lists], pa.string())]
 
-    return map_texts(encoded, ids_col, prepare, "text string")
+        def run(column):
+            lists = column.fill_null([]) if column.null_count else column
+            ends, flat = lists.offsets.to_pylist(), lists.values
+            return [pa.array(
+                [coder.decode(flat[a:b].to_numpy().tolist()).decode("utf-8", "replace")
+                 for a, b in zip(ends, ends[1:])], pa.string(),
+            )]
+        return run
+
+    return map_column(encoded, ids_col, prepare, "text string")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_texts
+from tillroll.llm.batches import map_column, texts_of
 from tillroll.llm.components import connected_components
 from tillroll.session import new_run_dir
 
@@ -169,13 +169,13 @@ def near_copies(
     folder = new_run_dir(spark, "near-copies")
 
     def prepare():
-        def run(texts):
-            found = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
+        def run(column):
+            found = np.array([fingerprint(t, shingle_words) for t in texts_of(column)], np.uint64)
             return [pa.array(found.view(np.int64))]
         return run
 
     slim = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    map_texts(slim, "text", prepare, "print long").write.parquet(f"{folder}/prints")
+    map_column(slim, "text", prepare, "print long").write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
     prints.groupBy("print").agg(F.min("id").alias("low")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")

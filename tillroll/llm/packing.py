@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tillroll.llm.bpe import codec, in_slices, read_definition
+from tillroll.llm.batches import texts_of
+from tillroll.llm.bpe import codec, read_definition
 
-# Tokens that a task gathers before it packs them.
+# Tokens that a task gathers at least before it packs them.
 TOKENS_AT_ONCE = 1 << 21
 
 
@@ -71,7 +72,7 @@ def pack_documents(
     or a smaller power of two. A null or empty text is the ``end_id`` alone. Repeated
     rows are packed each for itself. Other columns are ignored.
 
-    Tasks pack what they read, a bounded number of tokens at a time: no token is
+    Tasks pack what they read, a few batches at a time: no token is
     shuffled, and no task depends on how documents are spread.
     """
     if capacity & (capacity - 1):
@@ -105,16 +106,13 @@ def pack_documents(
 
         keys, found, size = [], [], 0
         for batch in batches:
-            row = 0
-            for part in in_slices([t or "" for t in batch.column(1).to_pylist()]):
-                keys.append(batch.column(0).slice(row, len(part)))
-                row += len(part)
-                encoded = [np.append(ids, np.int32(end_id)) for ids in coder.encode(part)]
-                found += encoded
-                size += sum(map(len, encoded))
-                if size >= TOKENS_AT_ONCE:
-                    yield packed(keys, found)
-                    keys, found, size = [], [], 0
+            keys.append(batch.column(0))
+            encoded = [np.append(ids, np.int32(end_id)) for ids in coder.encode(texts_of(batch.column(1)))]
+            found += encoded
+            size += sum(map(len, encoded))
+            if size >= TOKENS_AT_ONCE:
+                yield packed(keys, found)
+                keys, found, size = [], [], 0
         if found:
             yield packed(keys, found)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_texts
+from tillroll.llm.batches import map_column, texts_of
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -77,15 +77,15 @@ def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     empty text has no words. Repeated rows stay.
     """
     def prepare():
-        def run(texts):
-            rows = [measure(t) for t in texts]
+        def run(column):
+            rows = [measure(t) for t in texts_of(column)]
             return [pa.array(list(c), pa.int64()) for c in zip(*rows)] if rows else [
                 pa.array([], pa.int64()) for _ in MEASUREMENTS
             ]
         return run
 
     clean = docs.drop(*(name for name in (*MEASUREMENTS, "failures") if name != text_col))
-    measured = map_texts(clean, text_col, prepare, ", ".join(f"{m} long" for m in MEASUREMENTS))
+    measured = map_column(clean, text_col, prepare, ", ".join(f"{m} long" for m in MEASUREMENTS))
     bits = [F.when(F.expr(rule), 1 << i).otherwise(0) for i, rule in enumerate(RULES.values())]
     failures = bits[0]
     for bit in bits[1:]:

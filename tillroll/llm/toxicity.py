@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_texts
+from tillroll.llm.batches import map_column, texts_of
 from tillroll.session import new_run_dir
 
 # Words that address the reader, in English, German, French and Spanish.
@@ -95,8 +95,9 @@ def learn_terms(labelled: DataFrame, min_docs: int = 5, min_weight: float = 2.0)
     strongest MAX_TERMS terms come back.
     """
     def prepare():
-        def run(texts):
-            terms = [sorted({t for w in set(x.lower().split()) for t in terms_of(plain(w)[0])}) for x in texts]
+        def run(column):
+            terms = [sorted({t for w in set(x.lower().split()) for t in terms_of(plain(w)[0])})
+                     for x in texts_of(column)]
             return [pa.array(terms, pa.list_(pa.string()))]
         return run
 
@@ -105,7 +106,7 @@ def learn_terms(labelled: DataFrame, min_docs: int = 5, min_weight: float = 2.0)
     ones, zeros = totals[0], totals[1] - totals[0]
     weight = F.log((F.col("ones") + 0.5) / (ones + 1)) - F.log((F.col("n") - F.col("ones") + 0.5) / (zeros + 1))
     rows = (
-        map_texts(labelled.select("label", "text"), "text", prepare, "terms array<string>")
+        map_column(labelled.select("label", "text"), "text", prepare, "terms array<string>")
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term").agg(one.alias("ones"), F.count("*").alias("n"))
         .where(F.col("ones") >= min_docs)
@@ -123,12 +124,12 @@ def add_features(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     def prepare():
         reader = FeatureReader(shared.value)
 
-        def run(texts):
-            rows = [reader.read(t) for t in texts]
+        def run(column):
+            rows = [reader.read(t) for t in texts_of(column)]
             return [pa.array([r[i] for r in rows], pa.float64()) for i in range(len(FEATURES))]
         return run
 
-    return map_texts(docs, "text", prepare, ", ".join(f"{f} double" for f in FEATURES))
+    return map_column(docs, "text", prepare, ", ".join(f"{f} double" for f in FEATURES))
 
 
 @dataclass
