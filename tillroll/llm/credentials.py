@@ -121,3 +121,15 @@ def masked(text: Column, spans: Column) -> Column:
     rest = F.lit((1 << 31) - 1)
     return F.when(F.size(spans) > 0, F.aggregate(
         spans, first, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, rest)))).otherwise(text)
+
+
+def mask_credentials(docs: DataFrame, text_col: str = "text", size_col: str = "n_chars") -> DataFrame:
+    """The documents with credentials masked, and the text's size adjusted if it is a column."""
+    spans = free_name(docs, "_spans")
+    found, text = find_credentials(docs, text_col, spans), F.col(f"`{text_col}`")
+    hit, cleaned = F.size(spans) > 0, masked(text, F.col(spans))
+    changed = {text_col: cleaned, size_col: F.when(hit, F.length(cleaned)).otherwise(F.col(f"`{size_col}`"))} \
+        if size_col in docs.columns else {text_col: cleaned}
+    return found.select(*[
+        changed.get(c, F.col(f"`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns
+    ])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm import article, bpe, credentials, exact_copies, packing, quality, toxicity, url_rules
+from tillroll.llm import article, bpe, credentials, exact_copies, packing, quality, repeats, toxicity, url_rules
 from tillroll.llm.near_copies import near_copies
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,6 +85,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    sizes = F.transform("removed", lambda s: s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")

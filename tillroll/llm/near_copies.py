@@ -191,3 +191,10 @@ def near_copies(
     return prints.join(component, "print").select(
         F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of each near-copy group, and rows without an id."""
+    found = near_copies(docs, id_col, text_col)
+    copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return docs.join(copies, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -121,3 +121,11 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
             F.coalesce(F.sum(F.when(F.expr("seen = bit"), F.col("n"))), F.lit(0)).alias("failed_alone"),
         )
     )
+
+
+def keep_good(docs: DataFrame, policy: str = "standard", text_col: str = "text") -> DataFrame:
+    """The documents that pass a policy, unchanged."""
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(f"`{text_col}`").alias("text")
+    )
+    return quality_ledger(rows).where(passes(policy)).select("document.*")
