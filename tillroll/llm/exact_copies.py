@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import free_name
+from tillroll.session import new_run_dir
 
 PREFIX_CHARS = 256
 
@@ -25,10 +26,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Rows are first grouped by length, then by a hash of their first characters. Only
     rows in groups that still hold several are hashed in full. All counts are aggregated
-    before the shuffle. Joins carry one row per group, and a hot group is split by the
-    adaptive skew join, since no later step relies on the join's partitioning.
+    before the shuffle. The groups are written down, so that their joins are planned by their
+    true size: small ones are broadcast, and otherwise a hot group is split by the adaptive
+    skew join. Rows that are alone get a key of their own, which spreads them.
     """
-    docs = docs.drop("keep_id", "group_size", "kept")
+    spark, docs = docs.sparkSession, docs.drop("keep_id", "group_size", "kept")
+    folder = new_run_dir(spark, "exact-copies")
     size, head, full, best = (free_name(docs, n) for n in ("_size", "_head", "_full", "_best"))
     text = F.col(f"`{text_col}`")
     keyed = docs.withColumn(size, F.length(squeezed(text))).withColumn(
@@ -37,26 +40,28 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     heads = keyed.groupBy(size, head).agg(F.count("*").alias("n"))
     sizes = heads.groupBy(size).agg(F.sum("n").alias("n")).where("n > 1").select(size)
     shared = heads.where("n > 1").join(sizes, size, "left_semi").select(size, head, F.lit(True).alias(full))
-    hashed = keyed.join(shared, [size, head], "left").withColumn(
-        full, F.when(F.col(full), F.sha2(squeezed(text), 256))
+    shared.write.parquet(f"{folder}/heads")
+    alone = F.hex(F.xxhash64(size, head))
+    hashed = keyed.join(spark.read.parquet(f"{folder}/heads"), [size, head], "left").withColumn(
+        full, F.when(F.col(full), F.sha2(squeezed(text), 256)).otherwise(alone)
     )
     rank = F.struct(
         (-F.length(F.coalesce(text, F.lit("")))).alias("chars"),
         F.col(f"`{id_col}`").isNull().alias("no_id"),
         F.col(f"`{id_col}`").alias("id"),
     )
-    groups = (
-        hashed.where(F.col(full).isNotNull())
-        .groupBy(full)
-        .agg(F.min(rank).alias(best), F.count("*").alias("group_size"))
+    (
+        hashed.groupBy(full).agg(F.min(rank).alias(best), F.count("*").alias("group_size"))
+        .where("group_size > 1")
+        .write.parquet(f"{folder}/groups")
     )
-    marked = hashed.join(groups, full, "left")
-    alone = F.col("group_size").isNull()
+    marked = hashed.join(spark.read.parquet(f"{folder}/groups"), full, "left")
+    single = F.col("group_size").isNull()
     return marked.select(
         *[F.col(f"`{name}`") for name in docs.columns],
-        F.when(alone, F.col(f"`{id_col}`")).otherwise(F.col(best)["id"]).alias("keep_id"),
+        F.when(single, F.col(f"`{id_col}`")).otherwise(F.col(best)["id"]).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (alone | rank.eqNullSafe(F.col(best))).alias("kept"),
+        (single | rank.eqNullSafe(F.col(best))).alias("kept"),
     )
 
 
