@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.suffixes import shared_prefixes, suffix_array
+from tillroll.llm.suffixes import byte_words, common_prefixes, suffix_array
 from tillroll.session import new_run_dir
 
-GRAM = 16
+# Bytes in the strings whose hashes are compared: a power of two from 8.
+GRAM = 32
 PLACE = np.uint64((1 << 31) - 1)
 # Pieces with one smallest hash that meet in one place before a second hash parts them.
 CROWD = 5_000
@@ -34,14 +35,13 @@ def window_pieces(data: bytes, length: int, seed: int = 0) -> tuple[np.ndarray,
     """Neighbouring windows whose smallest hash lies in one place: first window, number, hash."""
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    words = np.empty(len(data) - 7, np.uint64)
-    for offset in range(min(8, len(words))):
-        part = words[offset::8]
-        part[:] = np.frombuffer(data, "<u8", len(part), offset)
+    words = byte_words(data)
     multiplier, shift = np.uint64(0x9E3779B97F4A7C15 + 2 * seed), np.uint64(31)
     words = (words ^ (words >> shift)) * multiplier
-    grams = words[: len(words) - GRAM + 8] + (words[GRAM - 8 :] ^ (words[GRAM - 8 :] >> shift)) * multiplier
-    grams = (grams ^ (grams >> shift)) * multiplier
+    grams, size = words, 8
+    while size < GRAM:
+        grams = grams[:-size] + (grams[size:] ^ (grams[size:] >> shift)) * multiplier
+        grams, size = (grams ^ (grams >> shift)) * multiplier, 2 * size
     # The low bits tell equal hashes apart by their place, so that the leftmost one wins.
     width, reach = length - GRAM + 1, 1
     low = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -57,21 +57,22 @@ def repeated_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
     sizes = np.array([len(p) for p in pieces], np.int64)
     starts = np.cumsum(sizes + 1) - sizes - 1
     # Symbol 1 closes a piece and 0 the whole text, so bytes are moved up by two.
-    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 2
+    data = b"\0".join(pieces) + b"\0"
+    text = np.frombuffer(data, np.uint8).astype(np.int64) + 2
     text[starts + sizes] = 1
     text = np.append(text, 0)
-    order = suffix_array(text, 258)
-    same = shared_prefixes(text, order, length)[order] >= length
-    room = np.zeros(len(text), bool)
+    order = suffix_array(text, 258)[1:]
+    same = common_prefixes(data, order, length)[order]
+    room = np.zeros(len(data), bool)
     for start, size in zip(starts.tolist(), sizes.tolist()):
         room[start : start + size - length + 1] = True
-    # Suffixes that share a whole window lie next to each other. One closing symbol
-    # equals another, so windows that reach over the end of a piece are left out.
+    # Suffixes that share a whole window lie next to each other. Those that reach over the
+    # end of their piece are left out.
     whole = room[order]
     order, group = order[whole], np.cumsum(~same)[whole]
     begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     earliest = np.repeat(np.minimum.reduceat(order, begins), np.diff(np.append(begins, len(order))))
-    again = np.zeros(len(text), bool)
+    again = np.zeros(len(data), bool)
     again[order[order > earliest]] = True
     return [again[s : s + n - length + 1] for s, n in zip(starts.tolist(), sizes.tolist())]
 

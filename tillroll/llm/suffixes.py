@@ -1,4 +1,4 @@
-"""Suffix arrays by induced sorting, and common prefixes in text order."""
+"""Suffix arrays by induced sorting, and common prefixes in the order of the text."""
 
 from __future__ import annotations
 
@@ -109,21 +109,28 @@ def suffix_array(text: np.ndarray, size: int) -> np.ndarray:
     return both[np.argsort(2 * text[both] + small[both], kind="stable")]
 
 
-def shared_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """For each position of ``data``, how much its suffix shares with the one sorted before it.
+def byte_words(data: bytes) -> np.ndarray:
+    """The eight bytes that start at each position, as one number."""
+    words = np.empty(max(len(data) - 7, 0), np.uint64)
+    for offset in range(min(8, len(words))):
+        part = words[offset::8]
+        part[:] = np.frombuffer(data, "<u8", len(part), offset)
+    return words
 
-    The result is in text order and stops counting at ``length``.
+
+def common_prefixes(data: bytes, order: np.ndarray, length: int) -> np.ndarray:
+    """In text order, whether each suffix shares ``length`` bytes with the one sorted before it.
+
+    ``order`` is the suffix array of ``data``, and ``length`` at least eight. Eight bytes
+    are compared at a time, and only suffixes that are still equal go on.
     """
-    n = len(data)
-    before = np.full(n, -1, np.int64)
+    before = np.full(len(data), -1, np.int64)
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([data, np.zeros(length, data.dtype)])
-    shared, active = np.zeros(n, np.int64), np.flatnonzero(before >= 0)
-    for offset in range(length):
-        here, there = active + offset, before[active] + offset
-        same = (padded[here] == padded[there]) & (here < n) & (there < n)
-        active = active[same]
-        shared[active] += 1
-        if not len(active):
-            break
+    place = np.arange(len(data))
+    equal = np.flatnonzero((before >= 0) & (np.maximum(before, place) <= len(data) - length))
+    words = byte_words(data)
+    for offset in [*range(0, length - 8, 8), length - 8]:
+        equal = equal[words[equal + offset] == words[before[equal] + offset]]
+    shared = np.zeros(len(data), bool)
+    shared[equal] = True
     return shared
