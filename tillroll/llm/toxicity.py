@@ -88,12 +88,8 @@ class FeatureReader:
         )
 
 
-def learn_terms(labelled: DataFrame, min_docs: int = 5, min_weight: float = 2.0) -> dict[str, float]:
-    """Terms that are much more frequent in documents with label 1, and their log odds.
-
-    ``labelled`` has ``text`` and ``label``. Counting is spread over the tasks; only the
-    strongest MAX_TERMS terms come back.
-    """
+def count_terms(labelled: DataFrame) -> DataFrame:
+    """In how many documents each term occurs, by ``half`` and ``label``."""
     def prepare():
         def run(column):
             terms = [sorted({t for w in set(x.lower().split()) for t in terms_of(plain(w)[0])})
@@ -101,14 +97,27 @@ def learn_terms(labelled: DataFrame, min_docs: int = 5, min_weight: float = 2.0)
             return [pa.array(terms, pa.list_(pa.string()))]
         return run
 
-    one = F.sum("label")
-    totals = labelled.agg(F.coalesce(one, F.lit(0)), F.count("*")).first()
+    return (
+        map_column(labelled.select("half", "label", "text"), "text", prepare, "terms array<string>")
+        .select("half", "label", F.explode("terms").alias("term"))
+        .groupBy("half", "label", "term").agg(F.count("*").alias("n"))
+    )
+
+
+def choose_terms(
+    terms: DataFrame, labelled: DataFrame, halves: list[int], min_docs: int = 5, min_weight: float = 2.0
+) -> dict[str, float]:
+    """Terms that are much more frequent in documents with label 1, and their log odds.
+
+    Only the counts of the given halves are used. The strongest MAX_TERMS terms come back.
+    """
+    used = F.col("half").isin(halves)
+    totals = labelled.where(used).agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     ones, zeros = totals[0], totals[1] - totals[0]
-    weight = F.log((F.col("ones") + 0.5) / (ones + 1)) - F.log((F.col("n") - F.col("ones") + 0.5) / (zeros + 1))
+    weight = F.log((F.col("ones") + 0.5) / (ones + 1)) - F.log((F.col("zeros") + 0.5) / (zeros + 1))
     rows = (
-        map_column(labelled.select("label", "text"), "text", prepare, "terms array<string>")
-        .select("label", F.explode("terms").alias("term"))
-        .groupBy("term").agg(one.alias("ones"), F.count("*").alias("n"))
+        terms.where(used).groupBy("term")
+        .agg(F.sum(F.col("n") * F.col("label")).alias("ones"), F.sum(F.col("n") * (1 - F.col("label"))).alias("zeros"))
         .where(F.col("ones") >= min_docs)
         .select("term", weight.alias("weight"))
         .where(F.col("weight") >= min_weight)
@@ -185,14 +194,19 @@ def train(
         docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
         .join(chosen, "id")
         .withColumn("tenth", F.pmod(F.xxhash64(F.col("id"), F.lit("tenth")), F.lit(10)))
+        .withColumn("half", F.col("tenth") % 2)
         .write.parquet(f"{folder}/labelled")
     )
     labelled = spark.read.parquet(f"{folder}/labelled")
     rate = labelled.agg(F.avg("label")).first()[0] or 0.0
-    halves = [labelled.where(F.col("tenth") % 2 == half) for half in (0, 1)]
-    crossed = [add_features(a, learn_terms(b)) for a, b in (halves, halves[::-1])]
+    count_terms(labelled).write.parquet(f"{folder}/terms")
+    terms = spark.read.parquet(f"{folder}/terms")
+    crossed = [
+        add_features(labelled.where(F.col("half") == half), choose_terms(terms, labelled, [1 - half]))
+        for half in (0, 1)
+    ]
     crossed[0].union(crossed[1]).write.parquet(f"{folder}/features")
-    features, weights = spark.read.parquet(f"{folder}/features"), learn_terms(labelled)
+    features, weights = spark.read.parquet(f"{folder}/features"), choose_terms(terms, labelled, [0, 1])
     growing = features.where("tenth < 8")
     if growing.select("label").distinct().count() < 2:
         return ToxicityModel(weights, rate)
