@@ -147,7 +147,7 @@ def test_top_products_break_ties_on_id(frames):
 def test_brand_and_category_merge_products(frames):
     from tillroll.operators import dashboard
 
-    out = dashboard.dashboard_products(frames["fact"], frames["products"])
+    out = dashboard.dashboard_products(frames["enriched"])
     assert out.count() == 5
     assert _map(out.where(F.col("brand") == "BrandA"), "category", "total_sales") == {"Tools": 60000}
 

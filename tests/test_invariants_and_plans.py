@@ -38,7 +38,7 @@ def test_breakdowns_add_up_to_total_sales(model):
         (reports.segment_monthly_sales(e), "total_sales"),
         (reports.monthly_trend(e), "monthly_revenue"),
         (reports.transaction_totals(e), "revenue"),
-        (dashboard.dashboard_products(model["fact"], dimensions.dim_product(model["products"])), "total_sales"),
+        (dashboard.dashboard_products(e), "total_sales"),
     ]:
         assert _sum(part, col) == pytest.approx(total, rel=1e-9)
     assert _sum(reports.product_sales(e), "total_revenue") == pytest.approx(total, abs=0.01 * e.count())

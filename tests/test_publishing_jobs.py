@@ -47,12 +47,12 @@ def _table_rows(spark, path):
 def test_refresh_twice_leaves_same_tables(spark, scratch_dir):
     d = data_dir("sf0.001")
     root = os.path.join(scratch_dir, "refresh")
-    publishing.refresh_layers(spark, d, root)
+    publishing.refresh_layers(spark, publishing.raw_sources(spark, d), root)
     names = ["bronze/sales_lines", "silver/sales", "silver/customers", "gold/fact_sales",
              "gold/agg_city_sales", "gold/agg_product_sales", "reports/gold_top_products",
              "reports/gold_monthly_trend", "reports/gold_city_revenue"]
     first = {n: _table_rows(spark, f"{root}/{n}") for n in names}
-    publishing.refresh_layers(spark, d, root)
+    publishing.refresh_layers(spark, publishing.raw_sources(spark, d), root)
     second = {n: _table_rows(spark, f"{root}/{n}") for n in names}
     assert first == second
     assert all(first[n] for n in names)
@@ -82,16 +82,16 @@ def test_conflicting_dimension_key_stops_refresh_before_writing(spark, scratch_d
     # The odd tables hold customer keys with two different rows.
     root = os.path.join(scratch_dir, "odd-refresh")
     with pytest.raises(DimensionKeyError):
-        publishing.refresh_layers(spark, data_dir("odd"), root)
+        publishing.refresh_layers(spark, publishing.raw_sources(spark, data_dir("odd")), root)
     assert not os.path.exists(os.path.join(root, "gold"))
     assert not os.path.exists(os.path.join(root, "silver"))
 
 
 def test_date_partitioned_fact_reads_back_the_same_rows(spark, scratch_dir):
     d = data_dir("sf0.001")
-    plain = publishing.refresh_layers(spark, d, os.path.join(scratch_dir, "plain"))
+    plain = publishing.refresh_layers(spark, publishing.raw_sources(spark, d), os.path.join(scratch_dir, "plain"))
     root = os.path.join(scratch_dir, "by-date")
-    parted = publishing.refresh_layers(spark, d, root, fact_partition_by=["event_date"])
+    parted = publishing.refresh_layers(spark, publishing.raw_sources(spark, d), root, fact_partition_by=["event_date"])
     assert parted.columns == plain.columns
     assert sorted(map(tuple, parted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert any(name.startswith("event_date=") for name in os.listdir(os.path.join(root, "gold", "fact_sales")))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# Possessive repeats (*+) never step back, so a very long field needs no deep stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 # A whole number: optional sign and digits, with spaces around allowed.
 WHOLE_NUMBER = r"^ *[+-]?\d+ *$"

@@ -4,8 +4,9 @@ Revenue columns are doubles, as the data model declares. Where a figure is
 rounded to cents or compared at cents, summing doubles would make the last digit
 depend on the order Spark happens to add rows in. Those figures use an exact
 decimal sum instead: each price is taken at its shortest decimal form (Spark
-casts a double to decimal through that form) with six decimal places, and
-quantities are whole numbers, so the sum is exact and order-independent.
+casts a double to decimal through that form), and quantities are whole numbers.
+A group with a price that has no exact form here, being 10^18 or more or finer than
+nine decimals, is summed as doubles, so that no line is left out.
 """
 
 from __future__ import annotations
@@ -13,18 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_DECIMAL = "decimal(24,6)"
+PRICE_DECIMAL = "decimal(27,9)"
 
 
-def exact_amount(quantity: Column, price: Column) -> Column:
-    """quantity * price as an exact decimal; NULL when the price is not finite."""
-    return quantity.cast("decimal(10,0)") * price.try_cast(PRICE_DECIMAL)
-
-
-def to_cents(amount: Column) -> Column:
-    """Round an exact decimal amount half up to two places."""
-    return F.round(amount, 2)
-
-
-def cents_as_double(amount: Column) -> Column:
-    return to_cents(amount).cast("double")
+def cent_total(quantity: Column, price: Column) -> Column:
+    """Aggregate: the sum of quantity * price, rounded half up to cents, as a double."""
+    exact_price = price.try_cast(PRICE_DECIMAL)
+    amount = F.when(exact_price.cast("double") == price, quantity.cast("decimal(10,0)") * exact_price)
+    plain = quantity * price
+    exact_sum = F.when(F.count(amount) == F.count(plain), F.round(F.try_sum(amount), 2).cast("double"))
+    return F.coalesce(exact_sum, F.round(F.sum(plain), 2))

@@ -1,7 +1,7 @@
-"""Datasets behind the five dashboard visuals, computed over the star schema.
+"""Datasets behind the five dashboard visuals.
 
-``fact`` is the sales fact (see ``star.fact_sales``); ``customers`` and
-``products`` are the validated dimensions (one row per key).
+``sales`` are sales rows with the attributes that a dataset groups by: the enriched
+sales model, or the star's fact joined to its dimensions.
 """
 
 from __future__ import annotations
@@ -12,44 +12,30 @@ from pyspark.sql import functions as F
 from tillroll.operators import measures
 
 
-def _with_customer(fact: DataFrame, customers: DataFrame, *cols: str) -> DataFrame:
-    return fact.join(customers.select("customer_id", *cols), "customer_id", "inner")
-
-
-def _with_product(fact: DataFrame, products: DataFrame, *cols: str) -> DataFrame:
-    return fact.join(products.select("product_id", *cols), "product_id", "inner")
-
-
-def dashboard_city(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def dashboard_city(sales: DataFrame) -> DataFrame:
     """Total sales per customer city as stored."""
-    return _with_customer(fact, customers, "city").groupBy("city").agg(
-        F.sum("revenue").alias("total_sales")
-    )
+    return sales.groupBy("city").agg(F.sum("revenue").alias("total_sales"))
 
 
-def dashboard_trend(fact: DataFrame) -> DataFrame:
+def dashboard_trend(sales: DataFrame) -> DataFrame:
     """Monthly total sales with month-over-month growth, in month order."""
     return (
-        measures.sales_growth(fact)
+        measures.sales_growth(sales)
         .select("year_month", "total_sales", "sales_growth")
         .orderBy("year_month")
     )
 
 
-def dashboard_products(fact: DataFrame, products: DataFrame) -> DataFrame:
+def dashboard_products(sales: DataFrame) -> DataFrame:
     """Total sales per (brand, category) as stored, with no product id and no limit."""
-    return _with_product(fact, products, "category", "brand").groupBy("brand", "category").agg(
-        F.sum("revenue").alias("total_sales")
-    )
+    return sales.groupBy("brand", "category").agg(F.sum("revenue").alias("total_sales"))
 
 
-def dashboard_segments(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def dashboard_segments(sales: DataFrame) -> DataFrame:
     """Total sales per stored customer segment."""
-    return _with_customer(fact, customers, "segment").groupBy("segment").agg(
-        F.sum("revenue").alias("total_sales")
-    )
+    return sales.groupBy("segment").agg(F.sum("revenue").alias("total_sales"))
 
 
-def dashboard_kpis(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: total sales, average order value and top category of the whole fact."""
-    return measures.headline_figures(_with_product(fact, products, "category"))
+def dashboard_kpis(sales: DataFrame) -> DataFrame:
+    """One row: total sales, average order value and top category of all sales."""
+    return measures.headline_figures(sales)

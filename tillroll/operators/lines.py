@@ -22,7 +22,8 @@ PARSED_LINE_COLUMNS = ["file_name", "line_number", *SALES_COLUMNS, "revenue"]
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE_COLUMNS, csv_fields(F.col("line")).alias("_f"))
+    # Behind explode the split is one value, which later filters can't repeat.
+    return lines.select(*LINE_COLUMNS, F.explode(F.array(csv_fields(F.col("line")))).alias("_f"))
 
 
 def _field(i: int) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_amount, to_cents
+from tillroll.functions.money import cent_total
 
 
 def month_start(ts: str = "event_timestamp") -> Column:
@@ -89,7 +89,7 @@ def sales_growth(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _category_candidates() -> Column:
     return F.struct(
-        to_cents(F.col("_exact")).alias("cents"),
+        F.col("_cents").alias("cents"),
         F.col("category").alias("category"),
         F.col("_total").alias("total"),
     )
@@ -122,10 +122,10 @@ def top_category(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by, "category")
         .agg(
             F.sum("revenue").alias("_total"),
-            F.sum(exact_amount(F.col("quantity"), F.col("price"))).alias("_exact"),
+            cent_total(F.col("quantity"), F.col("price")).alias("_cents"),
         )
     )
-    cents = to_cents(F.col("_exact"))
+    cents = F.col("_cents")
     ranked = per_category.withColumn("_best", F.max(cents).over(Window.partitionBy(*by)))
     winners = ranked.where(cents == F.col("_best"))
     grouped = winners.groupBy(*by).agg(F.collect_list(_category_candidates()).alias("_c"))
@@ -142,7 +142,7 @@ def headline_figures(sales: DataFrame) -> DataFrame:
     """
     rolled = sales.rollup("category").agg(
         F.sum("revenue").alias("_total"),
-        F.sum(exact_amount(F.col("quantity"), F.col("price"))).alias("_exact"),
+        cent_total(F.col("quantity"), F.col("price")).alias("_cents"),
         F.count_distinct("transaction_id").alias("_transactions"),
         F.grouping_id().alias("_gid"),
     )

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents_as_double, exact_amount, to_cents
+from tillroll.functions.money import cent_total
+from tillroll.operators.dimensions import PRODUCT_KEY, distinct_rows
 
-_EXACT = "_exact"
+_CENTS = "_cents"
 
 
-def _exact_sum():
-    return F.sum(exact_amount(F.col("quantity"), F.col("price"))).alias(_EXACT)
+def _cent_total():
+    return cent_total(F.col("quantity"), F.col("price"))
 
 
 def revenue_by_city(enriched: DataFrame) -> DataFrame:
@@ -31,8 +32,10 @@ def city_ranking(enriched: DataFrame) -> DataFrame:
 
     The ranking window runs over the per-city totals, one row per city.
     """
-    per_city = enriched.groupBy("city").agg(F.sum("revenue").alias("total_revenue"), _exact_sum())
-    order = Window.orderBy(F.desc(to_cents(F.col(_EXACT))), F.asc_nulls_last("city"))
+    per_city = enriched.groupBy("city").agg(
+        F.sum("revenue").alias("total_revenue"), _cent_total().alias(_CENTS)
+    )
+    order = Window.orderBy(F.desc(_CENTS), F.asc_nulls_last("city"))
     return per_city.select(
         F.row_number().over(order).cast("int").alias("rank"), "city", "total_revenue"
     ).orderBy("rank")
@@ -40,21 +43,33 @@ def city_ranking(enriched: DataFrame) -> DataFrame:
 
 def product_sales(enriched: DataFrame) -> DataFrame:
     """Revenue per (product, category, brand), the exact sum rounded half up to cents."""
-    return enriched.groupBy("product_id", "category", "brand").agg(
-        cents_as_double(F.sum(exact_amount(F.col("quantity"), F.col("price")))).alias(
-            "total_revenue"
-        )
-    )
+    return enriched.groupBy("product_id", "category", "brand").agg(_cent_total().alias("total_revenue"))
+
+
+def catalog_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_sales`` of sales that have no category and brand yet.
+
+    Sales are summed per product first, so the join sees one row per product however
+    many lines the best-seller is on. Each catalog row of a product gets its total.
+    """
+    totals = sales.groupBy(PRODUCT_KEY).agg(_cent_total().alias("total_revenue"))
+    catalog = distinct_rows(products.select(PRODUCT_KEY, "category", "brand"), PRODUCT_KEY)
+    return totals.join(catalog, PRODUCT_KEY).select(PRODUCT_KEY, "category", "brand", "total_revenue")
 
 
 def top_products(enriched: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` products with the highest revenue at cents, ranked 1..n.
+    """The ``n`` products of enriched sales with the highest revenue at cents, ranked 1..n."""
+    return best_of(product_sales(enriched), n)
+
+
+def best_of(totals: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` highest rows of ``product_sales``, ranked 1..n.
 
     Ties go to product_id, then category, then brand, ascending with NULL last.
     ``orderBy`` next to ``limit`` plans as a distributed top-k: each task keeps
     its best n rows and only those are merged.
     """
-    ordered = product_sales(enriched).orderBy(
+    ordered = totals.orderBy(
         F.desc("total_revenue"),
         F.asc_nulls_last("product_id"),
         F.asc_nulls_last("category"),
@@ -168,13 +183,13 @@ def top_products_by_city(enriched: DataFrame, n: int = 3) -> DataFrame:
     The window ranks per-(city, product) totals, so each city partition holds at
     most one row per product; Spark applies the rank limit before the shuffle.
     """
-    per = enriched.groupBy("city", "product_id").agg(_exact_sum())
-    w = Window.partitionBy("city").orderBy(F.desc(to_cents(F.col(_EXACT))), F.asc_nulls_last("product_id"))
+    per = enriched.groupBy("city", "product_id").agg(_cent_total().alias(_CENTS))
+    w = Window.partitionBy("city").orderBy(F.desc(_CENTS), F.asc_nulls_last("product_id"))
     ranked = per.select(
         "city",
         F.row_number().over(w).cast("int").alias("rank"),
         "product_id",
-        to_cents(F.col(_EXACT)).cast("double").alias("total_revenue"),
+        F.col(_CENTS).alias("total_revenue"),
     )
     return ranked.where(F.col("rank") <= n)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, dashboard, dimensions, lines, reports, star
 from tillroll.session import new_run_dir, use_utc
 from tillroll.sources import tables
-from tillroll.sources.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
+from tillroll.sources.schemas import CSV_LINE_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tillroll.sources.sinks import replace_table
 
 
@@ -56,7 +56,8 @@ def bronze_ingest(
 ) -> dict[str, str]:
     """Land each raw dataset unparsed under ``bronze_dir/<name>``; a missing dataset is skipped.
 
-    ``sources`` maps a bronze name to a function that opens the raw dataset.
+    A table that an earlier run landed is emptied if its source is gone, so that later
+    layers never mix two runs. ``sources`` maps a bronze name to a function that opens the raw dataset.
     Returns the names that were landed with their paths.
     """
     landed = {}
@@ -65,12 +66,23 @@ def bronze_ingest(
             raw = open_source()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                _empty_if_landed(spark, f"{bronze_dir}/{name}")
                 continue
             raise
         landed[name] = replace_table(raw, f"{bronze_dir}/{name}")
     return landed
 
 
+def _empty_if_landed(spark: SparkSession, path: str) -> None:
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    replace_table(spark.createDataFrame([], schema), path)
+
+
 def raw_sources(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """Openers of the three raw datasets of ``data_dir`` for ``bronze_ingest``."""
     return {
@@ -125,28 +137,30 @@ def gold_tables(
     dim_p = _publish(spark, products, f"{gold_dir}/dim_product")
     with_city = fact.join(dim_c.select("customer_id", "city"), "customer_id")
     replace_table(reports.revenue_by_city(with_city), f"{gold_dir}/agg_city_sales")
-    with_product = fact.join(dim_p, "product_id")
-    replace_table(reports.product_sales(with_product), f"{gold_dir}/agg_product_sales")
+    replace_table(reports.catalog_sales(fact, dim_p), f"{gold_dir}/agg_product_sales")
     return fact
 
 
 def gold_reports(spark: SparkSession, gold_dir: str, report_dir: str) -> None:
-    """Publish gold_top_products, gold_monthly_trend and gold_city_revenue from the gold star."""
+    """Publish gold_top_products, gold_monthly_trend and gold_city_revenue from the gold tables."""
+    products = spark.read.parquet(f"{gold_dir}/agg_product_sales")
+    replace_table(reports.best_of(products), f"{report_dir}/gold_top_products")
     fact = spark.read.parquet(f"{gold_dir}/fact_sales")
-    modeled = fact.join(spark.read.parquet(f"{gold_dir}/dim_customer"), "customer_id").join(
-        spark.read.parquet(f"{gold_dir}/dim_product"), "product_id"
-    )
-    replace_table(reports.top_products(modeled), f"{report_dir}/gold_top_products")
-    replace_table(reports.monthly_trend(modeled), f"{report_dir}/gold_monthly_trend")
-    replace_table(reports.revenue_by_city(modeled), f"{report_dir}/gold_city_revenue")
+    replace_table(reports.monthly_trend(fact), f"{report_dir}/gold_monthly_trend")
+    replace_table(spark.read.parquet(f"{gold_dir}/agg_city_sales"), f"{report_dir}/gold_city_revenue")
 
 
 def refresh_layers(
-    spark: SparkSession, data_dir: str, root: str, fact_partition_by: list[str] | None = None
+    spark: SparkSession, sources: dict[str, Callable[[], DataFrame]], root: str,
+    fact_partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """One repeatable refresh from raw datasets to bronze, silver, gold and published reports."""
+    """One repeatable refresh from raw datasets to bronze, silver, gold and published reports.
+
+    ``sources`` come from ``raw_sources`` for a data folder or from ``raw_file_sources``
+    for files as stores deliver them.
+    """
     use_utc(spark)
-    bronze_ingest(spark, raw_sources(spark, data_dir), f"{root}/bronze")
+    bronze_ingest(spark, sources, f"{root}/bronze")
     silver_tables(spark, f"{root}/bronze", f"{root}/silver")
     fact = gold_tables(spark, f"{root}/silver", f"{root}/gold", fact_partition_by)
     gold_reports(spark, f"{root}/gold", f"{root}/reports")
@@ -167,11 +181,12 @@ def dashboard_refresh(
     dim_c = _publish(spark, dim_c, f"{output_dir}/dim_customer")
     dim_p = _publish(spark, dim_p, f"{output_dir}/dim_product")
     replace_table(dimensions.dim_date(fact), f"{output_dir}/dim_date")
-    replace_table(dashboard.dashboard_city(fact, dim_c), f"{output_dir}/dashboard_city")
+    modeled = fact.join(dim_c, "customer_id").join(dim_p, "product_id")
+    replace_table(dashboard.dashboard_city(modeled), f"{output_dir}/dashboard_city")
     replace_table(dashboard.dashboard_trend(fact), f"{output_dir}/dashboard_trend")
-    replace_table(dashboard.dashboard_products(fact, dim_p), f"{output_dir}/dashboard_products")
-    replace_table(dashboard.dashboard_segments(fact, dim_c), f"{output_dir}/dashboard_segments")
-    kpis = dashboard.dashboard_kpis(fact, dim_p)
+    replace_table(dashboard.dashboard_products(modeled), f"{output_dir}/dashboard_products")
+    replace_table(dashboard.dashboard_segments(modeled), f"{output_dir}/dashboard_segments")
+    kpis = dashboard.dashboard_kpis(modeled)
     return _publish(spark, kpis, f"{output_dir}/dashboard_kpis")
 
 
@@ -186,64 +201,67 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
-def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_reports(spark, *_inputs(spark, data_dir), new_run_dir(spark, "publish_reports"))
+def _root(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """The folder that a job replaces, or a fresh one if none is given."""
+    return output_dir or new_run_dir(spark, job)
+
+
+def publish_reports_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return publish_reports(spark, *_inputs(spark, data_dir), _root(spark, "publish_reports", output_dir))
 
 
-def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The landed sales lines; empty if there are none to land."""
     use_utc(spark)
-    root = new_run_dir(spark, "bronze_ingest")
-    landed = bronze_ingest(spark, raw_sources(spark, data_dir), root)
+    landed = bronze_ingest(spark, raw_sources(spark, data_dir), _root(spark, "bronze_ingest", output_dir))
+    if BRONZE_SALES_LINES not in landed:
+        return spark.createDataFrame([], CSV_LINE_SCHEMA)
     return spark.read.parquet(landed[BRONZE_SALES_LINES])
 
 
-def silver_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     use_utc(spark)
-    root = new_run_dir(spark, "silver_tables")
+    root = _root(spark, "silver_tables", output_dir)
     bronze_ingest(spark, raw_sources(spark, data_dir), f"{root}/bronze")
     return silver_tables(spark, f"{root}/bronze", f"{root}/silver")
 
 
-def gold_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     use_utc(spark)
-    root = new_run_dir(spark, "gold_tables")
+    root = _root(spark, "gold_tables", output_dir)
     bronze_ingest(spark, raw_sources(spark, data_dir), f"{root}/bronze")
     silver_tables(spark, f"{root}/bronze", f"{root}/silver")
     return gold_tables(spark, f"{root}/silver", f"{root}/gold")
 
 
-def refresh_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_layers(spark, data_dir, new_run_dir(spark, "refresh_layers"))
+def refresh_layers_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return refresh_layers(spark, raw_sources(spark, data_dir), _root(spark, "refresh_layers", output_dir))
 
 
-def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard_refresh(spark, *_inputs(spark, data_dir), new_run_dir(spark, "dashboard_refresh"))
+def dashboard_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return dashboard_refresh(spark, *_inputs(spark, data_dir), _root(spark, "dashboard_refresh", output_dir))
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, customers, products = _inputs(spark, data_dir)
-    return star.fact_sales(star.enriched_sales(cleaning.clean_sales(sales), customers, products))
+    return star.enriched_sales(cleaning.clean_sales(sales), customers, products)
 
 
 def dashboard_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim_c = dimensions.dim_customer(tables.read_customers(spark, data_dir))
-    return dashboard.dashboard_city(_fact(spark, data_dir), dim_c)
+    return dashboard.dashboard_city(_enriched(spark, data_dir))
 
 
 def dashboard_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.dashboard_trend(_fact(spark, data_dir))
+    return dashboard.dashboard_trend(_enriched(spark, data_dir))
 
 
 def dashboard_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim_p = dimensions.dim_product(tables.read_products(spark, data_dir))
-    return dashboard.dashboard_products(_fact(spark, data_dir), dim_p)
+    return dashboard.dashboard_products(_enriched(spark, data_dir))
 
 
 def dashboard_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim_c = dimensions.dim_customer(tables.read_customers(spark, data_dir))
-    return dashboard.dashboard_segments(_fact(spark, data_dir), dim_c)
+    return dashboard.dashboard_segments(_enriched(spark, data_dir))
 
 
 def dashboard_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim_p = dimensions.dim_product(tables.read_products(spark, data_dir))
-    return dashboard.dashboard_kpis(_fact(spark, data_dir), dim_p)
+    return dashboard.dashboard_kpis(_enriched(spark, data_dir))

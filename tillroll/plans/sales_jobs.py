@@ -103,21 +103,16 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_date(load_fact_sales(spark, data_dir))
 
 
-def sale_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar covering every parsed sale date of the export.
+def join_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with the calendar attributes of their sale date.
 
-    Its range comes from one aggregate over the export's time column alone,
-    which is far cheaper than the enriched fact and covers all of its dates.
+    A date determines its attributes, so they are computed in place and the export is
+    read once. ``star.join_date`` joins a published calendar instead.
     """
-    use_utc(spark)
-    dates = F.to_date(parse_sales_time(F.col("timestamp")))
-    bounds = tables.read_sales(spark, data_dir).agg(F.min(dates).alias("lo"), F.max(dates).alias("hi"))
-    return dimensions.calendar_from_bounds(bounds)
-
-
-def join_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows with the calendar attributes of their sale date."""
-    return star.join_date(load_fact_sales(spark, data_dir), sale_date_calendar(spark, data_dir))
+    dated = star.with_calendar(load_fact_sales(spark, data_dir))
+    return dated.select(
+        *star.FACT_WITH_DATE_COLUMNS, "year", "month", "month_name", "quarter", "year_month"
+    )
 
 
 def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +145,13 @@ def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product, category and brand, rounded to cents."""
-    return reports.product_sales(load_enriched_sales(spark, data_dir))
+    sold = star.join_customer(load_clean_sales(spark, data_dir), tables.read_customers(spark, data_dir))
+    return reports.catalog_sales(sold, tables.read_products(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products that earn the most."""
-    return reports.top_products(load_enriched_sales(spark, data_dir))
+    return reports.best_of(product_sales(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
