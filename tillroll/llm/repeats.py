@@ -28,7 +28,7 @@ PLACE = np.uint64((1 << 31) - 1)
 # Pieces with one smallest hash that meet in one place before a second hash parts them.
 CROWD = 5_000
 # Bytes that a task sorts at a time; pieces that may share windows stay together.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 21
 
 
 def window_pieces(data: bytes, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
