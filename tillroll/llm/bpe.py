@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from tillroll.llm.batches import map_column, texts_of
 
 # Characters in remembered words, above which a worker starts afresh.
-REMEMBERED_CHARACTERS = 1 << 26
+REMEMBERED_CHARACTERS = 1 << 23
+# Chunks of text that are merged together, which bounds the size of the index.
+CHUNKS_AT_ONCE = 1 << 17
 END, GONE = -1, -2
 WHITE_SPACE = [chr(i) for i in range(0x3001) if chr(i).isspace() and not 0x1C <= i <= 0x1F]
 
@@ -93,7 +95,8 @@ class PairIndexCodec:
 
     def _merge(self, ids: np.ndarray) -> None:
         """Apply all merges in place; positions that a merge used up become GONE."""
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        after = np.arange(1, len(ids) + 1, dtype=np.int32)
+        before = after - 2
         places: dict[int, list[np.ndarray]] = defaultdict(list)
         active: list[int] = []
 
@@ -111,7 +114,7 @@ class PairIndexCodec:
                         heappush(active, rank)
                     places[rank].append(positions[start:end])
 
-        index(self._ranks(ids[:-1], ids[1:]), np.arange(len(ids) - 1))
+        index(self._ranks(ids[:-1], ids[1:]), np.arange(len(ids) - 1, dtype=np.int32))
         heapify(active)
         while active:
             rank = heappop(active)
@@ -153,7 +156,6 @@ class PairIndexCodec:
         tokens = ids >= 0
         ends = (4 * np.append(np.cumsum(tokens)[first], tokens.sum())).tolist()
         flat = ids[tokens].tobytes()
-        self.known_characters += sum(map(len, chunks))
         return [flat[start:end] for start, end in zip(ends, ends[1:])]
 
     def _chunks(self, text: str) -> tuple[list[str], list[str]]:
@@ -170,18 +172,36 @@ class PairIndexCodec:
         """The token ids of each text."""
         if self.known_characters > REMEMBERED_CHARACTERS:
             self._forget()
-        split = [self._chunks(text) for text in texts]
-        new = list(set().union(*(first for first, _ in split)).difference(self.known))
-        spaced = list(set().union(*(others for _, others in split)).difference(self.spaced))
+        # Texts are cut twice, since all their chunks at once would take far more memory.
+        first_chunks: set[str] = set()
+        other_chunks: set[str] = set()
+        common: set[str] = set()
+        for first, others in map(self._chunks, texts):
+            first_chunks.update(first)
+            common.update(other_chunks.intersection(others))
+            other_chunks.update(others)
+        new, spaced = list(first_chunks.difference(self.known)), list(other_chunks.difference(self.spaced))
         if new or spaced:
-            learned = self._learn(new + [" " + part for part in spaced])
+            chunks = new + [" " + part for part in spaced]
+            learned = []
+            for start in range(0, len(chunks), CHUNKS_AT_ONCE):
+                learned += self._learn(chunks[start : start + CHUNKS_AT_ONCE])
             self.known.update(zip(new, learned))
             self.spaced.update(zip(spaced, learned[len(new):]))
         known, after_space = self.known.__getitem__, self.spaced.__getitem__
-        return [
+        encoded = [
             np.frombuffer(b"".join(chain(map(known, first), map(after_space, others))), np.int32)
-            for first, others in split
+            for first, others in map(self._chunks, texts)
         ]
+        # Only what several texts hold is worth remembering.
+        for chunk in spaced:
+            if chunk in common:
+                self.known_characters += len(chunk)
+            else:
+                del self.spaced[chunk]
+        for chunk in new:
+            del self.known[chunk]
+        return encoded
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that a list of token ids stands for."""
