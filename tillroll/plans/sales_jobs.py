@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.functions.timeparse import parse_sales_time
 
 from tillroll.operators import alerts, baskets, cleaning, dimensions, measures, reports, star
 from tillroll.session import use_utc, work_root
