@@ -53,6 +53,8 @@ CASES = {
     "hourly_sales_drop_filled": (jobs.hourly_sales_drop_filled, sql.HOURLY_SALES_DROP_FILLED_SQL),
     "monthly_cohort_retention": (jobs.monthly_cohort_retention, sql.MONTHLY_COHORT_RETENTION_SQL),
     "product_price_history": (jobs.product_price_history, sql.PRODUCT_PRICE_HISTORY_SQL),
+    "refund_lines_by_product": (jobs.refund_lines_by_product, sql.REFUND_LINES_BY_PRODUCT_SQL),
+    "sales_sql_report": (jobs.sales_sql_report, sql.SALES_SQL_REPORT_SQL),
 }
 
 

@@ -24,6 +24,7 @@ CASES = {
     "dashboard_products": (publishing.dashboard_products_job, sql.DASHBOARD_PRODUCTS_SQL),
     "dashboard_segments": (publishing.dashboard_segments_job, sql.DASHBOARD_SEGMENTS_SQL),
     "dashboard_kpis": (publishing.dashboard_kpis_job, sql.DASHBOARD_KPIS_SQL),
+    "standardize_dimensions": (publishing.standardize_dimensions_job, sql.STANDARDIZE_DIMENSIONS_SQL),
 }
 
 
@@ -122,3 +123,15 @@ def test_layers_from_raw_files(spark, scratch_dir):
     assert sorted(r["transaction_id"] for r in silver.collect()) == ["u1", "u3"]
     fact = publishing.gold_tables(spark, os.path.join(out, "silver"), os.path.join(out, "gold"))
     assert sorted((r["transaction_id"], r["revenue"]) for r in fact.collect()) == [("u1", 21.0), ("u3", 3.0)]
+
+
+def test_standard_spelling_is_stable_and_keeps_rows(spark, scratch_dir):
+    customers, products = (read(spark, data_dir("odd")) for read in (tables.read_customers, tables.read_products))
+    once, twice = os.path.join(scratch_dir, "spelled"), os.path.join(scratch_dir, "spelled-again")
+    publishing.standardize_dimensions(spark, customers, products, once)
+    written = [spark.read.parquet(f"{once}/{name}") for name in ("customers", "products")]
+    again = publishing.standardize_dimensions(spark, *written, twice)
+    assert again.where("stored_value != standard_value").count() == 0
+    assert written[0].columns == customers.columns and written[0].count() == customers.count()
+    for name in ("customers", "products"):
+        assert _table_rows(spark, f"{once}/{name}") == _table_rows(spark, f"{twice}/{name}")

@@ -62,9 +62,9 @@ def test_text_reader_keeps_every_line(spark, scratch_dir):
 def test_sql_view_gives_the_same_top_products(spark):
     d = data_dir("sf0.01")
     enriched = sales_jobs.load_enriched_sales(spark, d)
-    view = views.register_sales_view(enriched)
-    sql_rows = [tuple(r) for r in views.top_products_sql(spark, view).collect()]
-    df_rows = [tuple(r) for r in reports.top_products(enriched).collect()]
+    views.register_sales_view(enriched)
+    sql_rows = [tuple(r) for r in spark.sql(views.TOP_PRODUCTS_SQL).collect()]
+    df_rows = [tuple(r)[1:] for r in reports.top_products(enriched).collect()]
     assert_same_rows(sql_rows, df_rows, ordered=True)
 
 

@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 PRICE_DECIMAL = "decimal(27,9)"
 
 
-def cent_total(quantity: Column, price: Column) -> Column:
-    """Aggregate: the sum of quantity * price, rounded half up to cents, as a double."""
+def exact_total(quantity: Column, price: Column) -> Column:
+    """Aggregate: the sum of quantity * price as a decimal, NULL if a price has no exact form."""
     exact_price = price.try_cast(PRICE_DECIMAL)
     amount = F.when(exact_price.cast("double") == price, quantity.cast("decimal(10,0)") * exact_price)
-    plain = quantity * price
-    exact_sum = F.when(F.count(amount) == F.count(plain), F.round(F.try_sum(amount), 2).cast("double"))
-    return F.coalesce(exact_sum, F.round(F.sum(plain), 2))
+    return F.when(F.count(amount) == F.count(quantity * price), F.try_sum(amount))
+
+
+def in_cents(exact: Column, plain: Column) -> Column:
+    """An exact total rounded half up to cents, as a double; the plain total where it is NULL."""
+    return F.coalesce(F.round(exact, 2).cast("double"), F.round(plain, 2))
+
+
+def cent_total(quantity: Column, price: Column) -> Column:
+    """Aggregate: the sum of quantity * price, rounded half up to cents, as a double."""
+    return in_cents(exact_total(quantity, price), F.sum(quantity * price))

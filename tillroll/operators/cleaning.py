@@ -7,6 +7,7 @@ to the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,8 +44,8 @@ def valid_price() -> Column:
     return F.coalesce((price >= 0) & (price < F.lit(_INF)), F.lit(False))
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
-    """Valid sales lines with ``event_timestamp`` and ``revenue`` added.
+def clean_sales(sales: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Valid sales lines with ``event_timestamp`` and ``revenue`` added, and the columns ``also``.
 
     A line is valid when its four ids are present, quantity > 0, the price is
     finite and >= 0 (zero is kept) and its time parses. Repeated lines stay.
@@ -52,14 +53,14 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     id, quantity and price tests reach the Parquet scan as pushed filters.
     """
     price = F.col("price")
-    typed = with_line_revenue(with_event_timestamp(sales.select(*SALES_COLUMNS)))
+    typed = with_line_revenue(with_event_timestamp(sales.select(*SALES_COLUMNS, *also)))
     return typed.where(
         ids_present()
         & (F.col("quantity") > 0)
         & (price >= 0)
         & (price < F.lit(_INF))
         & F.col("event_timestamp").isNotNull()
-    ).select(*CLEAN_COLUMNS)
+    ).select(*CLEAN_COLUMNS, *also)
 
 
 def rejection_reason() -> Column:

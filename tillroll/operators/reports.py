@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cent_total
+from tillroll.functions.money import cent_total, exact_total, in_cents
+from tillroll.operators.cleaning import valid_price
 from tillroll.operators.dimensions import PRODUCT_KEY, distinct_rows
 
 _CENTS = "_cents"
@@ -177,13 +178,24 @@ def daily_sales(fact: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
-def top_products_by_city(enriched: DataFrame, n: int = 3) -> DataFrame:
+def top_products_by_city(sold: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` highest-earning products of each city, totals rounded to cents.
 
+    ``sold`` are sales with their customer's city. They are summed per city and product
+    before the join that drops unlisted products, which keeps a best-seller's lines out
+    of it. A product with several catalog rows counts once for each.
     The window ranks per-(city, product) totals, so each city partition holds at
     most one row per product; Spark applies the rank limit before the shuffle.
     """
-    per = enriched.groupBy("city", "product_id").agg(_cent_total().alias(_CENTS))
+    summed = sold.groupBy("city", PRODUCT_KEY).agg(
+        exact_total(F.col("quantity"), F.col("price")).alias("_exact"),
+        F.sum(F.col("quantity") * F.col("price")).alias("_plain"),
+    )
+    catalog = distinct_rows(products.select(PRODUCT_KEY, "category", "brand"), PRODUCT_KEY)
+    all_exact = F.count("_exact") == F.count(F.lit(1))
+    per = summed.join(catalog, PRODUCT_KEY).groupBy("city", PRODUCT_KEY).agg(
+        in_cents(F.when(all_exact, F.try_sum("_exact")), F.sum("_plain")).alias(_CENTS)
+    )
     w = Window.partitionBy("city").orderBy(F.desc(_CENTS), F.asc_nulls_last("product_id"))
     ranked = per.select(
         "city",
@@ -279,17 +291,39 @@ def monthly_cohort_retention(enriched: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(enriched: DataFrame) -> DataFrame:
+def product_price_history(sold: DataFrame, products: DataFrame) -> DataFrame:
     """Every price each product sold at, with when it was first and last seen and how
     much sold at it; shows price changes and promotions over time.
 
-    One partial-then-final aggregate over (product_id, price). Columns:
-    product_id, price, first_sold, last_sold, lines, units and revenue.
+    Sales are summed per (product_id, price) before the join that drops unlisted products,
+    so it sees one row per price. A product with several catalog rows counts once for each.
+    Columns: product_id, price, first_sold, last_sold, lines, units and revenue.
     """
-    return enriched.groupBy("product_id", "price").agg(
+    per = sold.groupBy(PRODUCT_KEY, "price").agg(
         F.min("event_timestamp").alias("first_sold"),
         F.max("event_timestamp").alias("last_sold"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
         F.sum("revenue").alias("revenue"),
     )
+    listed = distinct_rows(products.select(PRODUCT_KEY, "category", "brand"), PRODUCT_KEY).groupBy(
+        PRODUCT_KEY
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    return per.join(listed, PRODUCT_KEY).select(
+        PRODUCT_KEY, "price", "first_sold", "last_sold",
+        *[(F.col(name) * F.col("_rows")).alias(name) for name in ("lines", "units", "revenue")],
+    )
+
+
+def refund_lines_by_product(sales: DataFrame) -> DataFrame:
+    """Returns per product id as stored: lines of the raw export with a negative quantity.
+
+    Lines with missing ids or unreadable times count too. One without a usable price
+    counts, but adds nothing to ``refund_amount``.
+    """
+    units = -F.col("quantity").cast("bigint")
+    return sales.where(F.col("quantity") < 0).groupBy(PRODUCT_KEY).agg(
+        F.count(F.lit(1)).alias("return_lines"),
+        F.sum(units).alias("returned_units"),
+        F.coalesce(F.sum(F.when(valid_price(), units * F.col("price"))), F.lit(0.0)).alias("refund_amount"),
+    )

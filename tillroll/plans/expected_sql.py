@@ -423,3 +423,29 @@ PRODUCT_PRICE_HISTORY_SQL = _q(CTE_ENRICHED, """SELECT product_id, price,
   min(event_timestamp) AS first_sold, max(event_timestamp) AS last_sold, count(*) AS lines,
   CAST(sum(quantity) AS BIGINT) AS units, sum(revenue) AS revenue
 FROM enriched GROUP BY product_id, price""")
+
+REFUND_LINES_BY_PRODUCT_SQL = """SELECT product_id, count(*) AS return_lines,
+  CAST(sum(-CAST(quantity AS BIGINT)) AS BIGINT) AS returned_units,
+  coalesce(sum(-quantity * price) FILTER (WHERE price >= 0 AND isfinite(price)), 0.0) AS refund_amount
+FROM retail_sales WHERE quantity < 0 GROUP BY product_id"""
+
+SALES_SQL_REPORT_SQL = "SELECT product_id, category, brand, total_revenue FROM (" + TOP_PRODUCTS_SQL + ")"
+
+_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+STANDARDIZE_DIMENSIONS_SQL = f"""WITH cells AS (
+  SELECT 'city' AS column_name, city AS stored_value FROM customer_records
+  UNION ALL SELECT 'segment', segment FROM customer_records
+  UNION ALL SELECT 'category', category FROM product_catalog
+  UNION ALL SELECT 'brand', brand FROM product_catalog),
+spelled AS (
+  SELECT *, regexp_replace(stored_value, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS spelling
+  FROM cells WHERE stored_value IS NOT NULL),
+ranked AS (
+  SELECT column_name, lower(spelling) AS name, spelling, row_number() OVER (
+    PARTITION BY column_name, lower(spelling) ORDER BY count(*) DESC, spelling) AS place
+  FROM spelled GROUP BY column_name, spelling)
+SELECT s.column_name, s.stored_value, r.spelling AS standard_value, count(*) AS row_count
+FROM spelled s JOIN ranked r
+  ON r.column_name = s.column_name AND r.name = lower(s.spelling) AND r.place = 1
+GROUP BY ALL"""

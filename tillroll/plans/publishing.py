@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, dashboard, dimensions, lines, reports, star
+from tillroll.operators import cleaning, dashboard, dimensions, lines, reports, spelling, star
 from tillroll.session import new_run_dir, use_utc
 from tillroll.sources import tables
 from tillroll.sources.schemas import CSV_LINE_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA
@@ -167,6 +167,26 @@ def refresh_layers(
     return fact
 
 
+# Spelling
+
+def standardize_dimensions(
+    spark: SparkSession, customers: DataFrame, products: DataFrame, output_dir: str
+) -> DataFrame:
+    """Write customers and products with one spelling per city, segment, category and brand.
+
+    Replaces ``customers``, ``products`` and ``spellings`` under ``output_dir``, and returns
+    the last: every stored value with its standard.
+    """
+    of_customers, of_products = ["city", "segment"], ["category", "brand"]
+    spellings = _publish(
+        spark, spelling.spelling_table([(customers, of_customers), (products, of_products)]),
+        f"{output_dir}/spellings",
+    )
+    replace_table(spelling.with_standard_spelling(customers, of_customers, spellings), f"{output_dir}/customers")
+    replace_table(spelling.with_standard_spelling(products, of_products, spellings), f"{output_dir}/products")
+    return spellings
+
+
 # Dashboard
 
 def dashboard_refresh(
@@ -242,6 +262,13 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, output_dir: str |
     return dashboard_refresh(spark, *_inputs(spark, data_dir), _root(spark, "dashboard_refresh", output_dir))
 
 
+def standardize_dimensions_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = _root(spark, "standardize_dimensions", output_dir)
+    return standardize_dimensions(
+        spark, tables.read_customers(spark, data_dir), tables.read_products(spark, data_dir), root
+    )
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, customers, products = _inputs(spark, data_dir)
     return star.enriched_sales(cleaning.clean_sales(sales), customers, products)

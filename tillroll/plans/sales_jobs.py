@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from tillroll.operators import alerts, baskets, cleaning, dimensions, measures, reports, star
 from tillroll.session import use_utc, work_root
-from tillroll.sources import tables
+from tillroll.sources import tables, views
 
 
 def load_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +193,7 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-earning products of each city."""
-    return reports.top_products_by_city(load_enriched_sales(spark, data_dir))
+    return reports.top_products_by_city(join_customer(spark, data_dir), tables.read_products(spark, data_dir))
 
 
 def brand_share_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +289,7 @@ def customer_segments_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered by spend, baskets and recency beside their stored segment."""
     from tillroll.operators import segments
 
+    work_root(spark)
     return segments.customer_segments_learned(load_enriched_sales(spark, data_dir))
 
 
@@ -300,4 +300,22 @@ def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price each product sold at, with when and how much."""
-    return reports.product_price_history(load_enriched_sales(spark, data_dir))
+    return reports.product_price_history(join_customer(spark, data_dir), tables.read_products(spark, data_dir))
+
+
+def refund_lines_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned lines, units and money per product of the sales export."""
+    return reports.refund_lines_by_product(tables.read_sales(spark, data_dir))
+
+
+# Analysts' own SQL
+
+def sales_sql_report(
+    spark: SparkSession, data_dir: str, statement: str = views.TOP_PRODUCTS_SQL
+) -> DataFrame:
+    """What a SQL statement over the view ``sales_enriched`` returns; by default the top products.
+
+    The view stays in the session, where later statements can use it.
+    """
+    views.register_sales_view(load_enriched_sales(spark, data_dir))
+    return spark.sql(statement)

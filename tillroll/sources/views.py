@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 SALES_VIEW = "sales_enriched"
 
-# Top products in SQL over the view: revenue per product, category and brand as
-# an exact decimal sum rounded to cents, highest first, ties by the keys.
-TOP_PRODUCTS_VIEW_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product_id ASC NULLS LAST,
-         category ASC NULLS LAST, brand ASC NULLS LAST) AS INT) AS rank,
-       product_id, category, brand, total_revenue
+# The five products that earn the most. Prices that fit a decimal exactly are summed as
+# such, so that cents and ties never depend on the order of the rows.
+TOP_PRODUCTS_SQL = """
+SELECT product_id, category, brand,
+       COALESCE(CASE WHEN COUNT(amount) = COUNT(*) THEN CAST(ROUND(TRY_SUM(amount), 2) AS DOUBLE) END,
+                ROUND(SUM(revenue), 2)) AS total_revenue
 FROM (
-  SELECT product_id, category, brand,
-         CAST(ROUND(SUM(CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(price AS DECIMAL(24,6))), 2)
-              AS DOUBLE) AS total_revenue
-  FROM {view}
-  GROUP BY product_id, category, brand
-  ORDER BY total_revenue DESC, product_id ASC NULLS LAST, category ASC NULLS LAST,
-           brand ASC NULLS LAST
-  LIMIT {n}
+  SELECT *, CASE WHEN CAST(TRY_CAST(price AS DECIMAL(27,9)) AS DOUBLE) = price
+                 THEN CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(price AS DECIMAL(27,9)) END AS amount
+  FROM sales_enriched
 )
-ORDER BY rank
+GROUP BY product_id, category, brand
+ORDER BY total_revenue DESC, product_id NULLS LAST, category NULLS LAST, brand NULLS LAST
+LIMIT 5
 """
 
 
@@ -30,8 +27,3 @@ def register_sales_view(enriched: DataFrame, name: str = SALES_VIEW) -> str:
     """Expose enriched sales to Spark SQL under ``name`` (a session-scoped temp view)."""
     enriched.createOrReplaceTempView(name)
     return name
-
-
-def top_products_sql(spark: SparkSession, view: str = SALES_VIEW, n: int = 5) -> DataFrame:
-    """The ``n`` top-earning products, written in SQL against the enriched sales view."""
-    return spark.sql(TOP_PRODUCTS_VIEW_SQL.format(view=view, n=int(n)))

@@ -6,7 +6,7 @@ feed has been taken in, in plain SQL. Tests run both and compare.
 
 from __future__ import annotations
 
-from tillroll.plans.expected_sql import PARSED_TIME
+from tillroll.plans.expected_sql import CTE_FACT, PARSED_TIME
 
 _TEXT = "CASE WHEN json_type(j, '$.{f}') = 'NULL' THEN NULL ELSE j->>'{f}' END"
 
@@ -95,3 +95,16 @@ STREAM_TOP_PRODUCTS_PER_HOUR_SQL = _q(CTE_KEPT, """SELECT hour_start, rank, prod
   FROM (SELECT date_trunc('hour', event_timestamp) AS hour_start, product_id,
           CAST(sum(quantity) AS BIGINT) AS units_sold FROM kept GROUP BY 1, 2))
 WHERE rank <= 3""")
+
+GOLD_SALES_WITH_LIVE_SQL = _q(CTE_FACT + ",\n" + CTE_TIMED, """, arrivals AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, arrival_seq) AS place
+  FROM timed
+  WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+    AND store_id IS NOT NULL AND quantity > 0 AND price >= 0 AND isfinite(price)
+    AND event_time IS NOT NULL)
+SELECT *, 'export' AS source FROM fact
+UNION ALL
+SELECT a.transaction_id, a.customer_id, a.product_id, a.store_id, a.quantity, a.price,
+  a.quantity * a.price, a.event_time, CAST(a.event_time AS DATE), 'live'
+FROM arrivals a JOIN cust USING (customer_id) JOIN prod USING (product_id)
+WHERE a.place = 1 AND a.transaction_id NOT IN (SELECT transaction_id FROM clean)""")
