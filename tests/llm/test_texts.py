@@ -147,6 +147,15 @@ def test_credentials(spark):
     assert masked[2] == "é [credential] then [credential] done" and masked[3] == secret and masked[0] is None
 
 
+def test_keys_assigned_without_space_or_quote(spark):
+    # Both credentials are made up for the test.
+    key, secret = "AKIA" + "B7" * 8, "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzzzzzTESTS"
+    lines = "aws_access_key_id={}\naws_secret_access_key={}\nregion=here"
+    rows = spark.createDataFrame([(1, lines.format(key, secret)), (2, f"aws_secret_access_key={secret}")], "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in credentials.mask_credentials(rows).collect()}
+    assert masked == {1: lines.format("[credential]", "[credential]"), 2: f"aws_secret_access_key={secret}"}
+
+
 def test_articles():
     page = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article>"
             "<h1>A &amp; B</h1><p>First\n  line<br>here<p>Second.</p><section class='comments'><p>Nice!</p></section>"

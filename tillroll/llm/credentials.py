@@ -24,7 +24,7 @@ STRONG = {
     "hex": (r"[0-9a-f]{24,}", None),
 }
 WEAK = {
-    "secret": (r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", None),
+    "secret": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", None),
     "endpoint": (r"""https?://[^\s"'<>]+""", None),
 }
 KINDS = (*STRONG, *WEAK)
