@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -127,6 +128,22 @@ def test_repeats_equal_brute_force(docs, monkeypatch, crowd):
         assert found[row.doc_id].kept == bytes(b for i, b in enumerate(data) if i not in gone)
 
 
+def test_many_pieces_around_one_phrase_are_parted():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh ", k=80)) + PASSAGE[:95] + "".join(rng.choices("abcdefgh ", k=80))
+             for _ in range(400)]
+    wanted = [[{"first": int(a), "count": int(n), "key": int(k.view(np.int64)), "crowded": True}
+               for a, n, k in zip(*repeats.window_pieces(t.encode(), 100))] for t in texts]
+    assert max(Counter(p["key"] for pieces in wanted for p in pieces).values()) > 300
+    batch = pa.RecordBatch.from_pydict({"id": range(400), "text_hash": range(400), "text": texts, "wanted": wanted})
+    names = ["id", "text_hash", "first", "key", "within", "body"]
+    parted = pa.Table.from_batches(repeats._texts_of_pieces([batch], 100, names))
+    assert parted.num_rows == sum(len(t) - 99 for t in texts)
+    # Only equal windows meet.
+    windows = Counter(t[i : i + 100] for t in texts for i in range(len(t) - 99))
+    assert sorted(Counter(parted["key"].to_pylist()).values()) == sorted(windows.values())
+
+
 def test_quality_ledger_and_ablation(docs):
     ledger = quality.quality_ledger(docs.select("doc_id", "text"))
     by_id = {r.doc_id: r for r in ledger.collect()}

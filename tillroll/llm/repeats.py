@@ -5,6 +5,8 @@ starts earlier. Equal windows have an equal smallest hash of the short strings i
 which brings them together after a shuffle. Neighbouring windows mostly have it in
 the same place, and travel as one piece. Equal pieces are settled by their hashes. Where pieces with the same
 smallest hash differ, a suffix array over their texts finds the windows that they share.
+A phrase shorter than a window can give very many different pieces the same smallest
+hash. Their windows travel on their own, each to where its equals are.
 """
 
 from __future__ import annotations
@@ -25,18 +27,21 @@ from tillroll.session import new_run_dir
 # Bytes in the strings whose hashes are compared: a power of two from 8.
 GRAM = 32
 PLACE = np.uint64((1 << 31) - 1)
-# Pieces with one smallest hash that meet in one place before a second hash parts them.
+# Different pieces with one smallest hash that are compared as texts. Beyond that, each of
+# their windows is hashed as a whole, so that no task has to hold them together.
 CROWD = 5_000
+# Window hashes that leave a task at a time.
+HASHED_ROWS = 100_000
 # Bytes that a task sorts at a time; pieces that may share windows stay together.
 SHARD_BYTES = 1 << 21
 
 
-def window_pieces(data: bytes, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbouring windows whose smallest hash lies in one place: first window, number, hash."""
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words = byte_words(data)
-    multiplier, shift = np.uint64(0x9E3779B97F4A7C15 + 2 * seed), np.uint64(31)
+    multiplier, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
     words = (words ^ (words >> shift)) * multiplier
     grams, size = words, 8
     while size < GRAM:
@@ -120,35 +125,46 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -> It
 
 
 def _texts_of_pieces(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Fetch the texts of wanted pieces; a crowded hash is parted by a second one."""
+    """Fetch the texts of wanted pieces, or the hashes of all their windows if they are crowded.
+
+    A window's own hash becomes its key, and the piece's key stays beside it in ``within``.
+    """
+    def packed(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        row, start, key, within, body = zip(*rows)
+        at = pa.array(row)
+        return pa.RecordBatch.from_arrays([
+            batch.column(0).take(at), batch.column(1).take(at), pa.array(start, pa.int64()),
+            pa.array(key, pa.int64()), pa.array(within, pa.int64()), pa.array(body, pa.binary()),
+        ], names)
+
     for batch in batches:
         rows = []
         for row, (text, wanted) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
             data = (text or "").encode("utf-8", "surrogatepass")
             for piece in wanted:
-                start, key = piece["first"], piece["key"]
-                body = data[start : start + piece["count"] + length - 1]
+                start, count, key = piece["first"], piece["count"], piece["key"]
                 if not piece["crowded"]:
-                    rows.append((row, start, key, body))
+                    rows.append((row, start, key, None, data[start : start + count + length - 1]))
                     continue
-                for first, count, second in zip(*window_pieces(body, length, seed=1)):
-                    mixed = int((np.uint64(key & 0xFFFFFFFFFFFFFFFF) ^ second).view(np.int64))
-                    rows.append((row, start + int(first), mixed, body[first : first + count + length - 1]))
+                for first in range(start, start + count):
+                    own = xxhash.xxh3_64_intdigest(data[first : first + length]) - (1 << 63)
+                    rows.append((row, first, own, key, None))
+                if len(rows) >= HASHED_ROWS:
+                    yield packed(batch, rows)
+                    rows = []
         if rows:
-            row, start, key, body = zip(*rows)
-            at = pa.array(row)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(at), batch.column(1).take(at),
-                pa.array(start, pa.int64()), pa.array(key, pa.int64()), pa.array(body, pa.binary()),
-            ], names)
+            yield packed(batch, rows)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Find shared windows among pieces that come sorted by their hash."""
+    """Find shared windows among pieces that come sorted by their hash.
+
+    Hashed windows come with the earliest of equal ones first, so all others are repeated.
+    """
     def found(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         batch = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
         batch = batch.take(_sorted_rows(batch, ["id", "text_hash", "first"]))
-        flags = repeated_windows(batch.column(4).to_pylist(), length)
+        flags = repeated_windows(batch.column(5).to_pylist(), length)
         rows = [_rows_of(f) for f in flags]
         at = pa.array(np.repeat(np.arange(len(rows)), [len(first) for first, _ in rows]))
         first = np.concatenate([first for first, _ in rows]) + batch.column(2).take(at).to_numpy()
@@ -157,8 +173,16 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -
             pa.array(first), pa.array(np.concatenate([count for _, count in rows])),
         ], names)
 
-    held, size = [], 0
+    held, size, before = [], 0, (None, None)
     for batch in batches:
+        hashed = batch.filter(pc.is_null(batch.column(5)))
+        if hashed.num_rows:
+            key, within = hashed.column(3).to_numpy(), hashed.column(4).to_numpy()
+            again = np.append((key[0], within[0]) == before, (key[1:] == key[:-1]) & (within[1:] == within[:-1]))
+            before, found_again = (key[-1], within[-1]), hashed.filter(pa.array(again))
+            ones = pa.array(np.ones(found_again.num_rows, np.int64))
+            yield pa.RecordBatch.from_arrays([*found_again.columns[:3], ones], names)
+            batch = batch.filter(pc.is_valid(batch.column(5)))
         while batch.num_rows:
             # A shard may end only where the hash changes.
             keys = batch.column(3).to_numpy()
@@ -166,7 +190,7 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -
             if size >= SHARD_BYTES and held[-1].column(3)[-1].as_py() != keys[0]:
                 yield found(held)
                 held, size = [], 0
-            sizes = size + np.cumsum(pc.binary_length(batch.column(4)).to_numpy())
+            sizes = size + np.cumsum(pc.binary_length(batch.column(5)).to_numpy())
             full = np.flatnonzero(sizes[ends - 1] >= SHARD_BYTES)
             end = int(ends[full[0]]) if len(full) else len(keys)
             held.append(batch.slice(0, end))
@@ -214,7 +238,7 @@ def remove_repeats(
         pieces.where("key is not null")
         .withColumn("again", F.rank().over(in_body) > 1)
         .withColumn("differ", F.min("body").over(by_key) != F.max("body").over(by_key))
-        .withColumn("crowded", F.count("*").over(by_key) > CROWD)
+        .withColumn("crowded", F.count(F.when(~F.col("again"), 1)).over(by_key) > CROWD)
         .where("again or differ")
         .write.parquet(f"{folder}/met")
     )
@@ -225,11 +249,12 @@ def remove_repeats(
     )
     bodies = mapped(
         meet(texts, wanted, "inner").select("id", "text_hash", "text", "wanted"),
-        _texts_of_pieces, "first long, key long, body binary",
+        _texts_of_pieces, "first long, key long, within long, body binary",
     )
     together = bodies.repartition("key").dropDuplicates(["key", "id", "text_hash", "first"])
+    order = ["key", "within", F.col("id").asc_nulls_last(), "text_hash", "first"]
     mapped(
-        together.select(bodies.columns).sortWithinPartitions("key"), _compare, "first long, count long"
+        together.select(bodies.columns).sortWithinPartitions(*order), _compare, "first long, count long"
     ).write.parquet(f"{folder}/shared")
     place = ["id", "text_hash", "first", "count"]
     spans = (
