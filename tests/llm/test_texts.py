@@ -182,6 +182,16 @@ def test_articles():
     assert article.main_text("plain words") == "plain words"
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_articles_without_an_article_element(tag):
+    short = [f"Short line {i}." for i in range(12)]
+    parts = ["A title", PASSAGE.strip() * 4, *short, PASSAGE.strip() * 3, "The end."]
+    body = "".join(f"<{tag}><p>{part}</p></{tag}>" for part in parts)
+    menu = "".join(f"<div><a href='/{i}'>Menu {i}</a></div>" for i in range(8))
+    for page in (body, menu + body, menu + body + menu, f"<div>{menu}</div><div>{body}</div>"):
+        assert article.main_text(f"<body>{page}</body>").split("\n") == parts
+
+
 def test_url_rules_follow_aliases(spark):
     rules = url_rules.parse_rules("block bad.example/\nallow bad.example/ok/")
     link = '<link rel="canonical" href="http://bad.example/1">'
