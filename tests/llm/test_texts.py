@@ -203,6 +203,35 @@ def test_url_rules_follow_aliases(spark):
     assert verdicts == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
 
 
+def test_url_rules_speak_for_uncrawled_ends_of_links(spark):
+    rules = url_rules.parse_rules("block bad.example/\nallow bad.example/ok/\nblock fine.example/private/")
+    canonical = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (1, "http://one.example/", canonical("https://bad.example/gone")),
+        (2, "http://bad.example/2", canonical("http://bad.example/ok/2")),
+        (3, "http://fine.example/a/b?x=1", canonical("../private/page")),
+        (4, "http://fine.example/private", canonical("private/./page?u=http://bad.example/")),
+        (5, "http://fine.example/c", '<base href="/private/">' + canonical("c")),
+        (6, "http://six.example/", ""), (7, "http://seven.example", canonical("mailto:a@bad.example")),
+        (8, "http://eight.example/", canonical("http://bad.example/ok/8")), (9, "http://eight.example/x", canonical("./")),
+    ]
+    moved = spark.createDataFrame([("http://six.example/", "http://bad.example/6")], "a string, b string")
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in url_rules.judge_urls(table, rules, redirects=moved).collect()}
+    # A page's own rule decides before those of its aliases, so page 2 stays blocked.
+    assert verdicts == {1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "block",
+                        7: "allow", 8: "allow", 9: "allow"}
+
+
+def test_relative_links(spark):
+    base = "http://h.example/a/b?q=1"
+    cases = {"c": "/a/c", "./c/": "/a/c/", "../c": "/c", "../../../c": "/c", "..": "/", "?p=2": "/a/b?p=2", "/r": "/r",
+             "c?u=http://x.example/": "/a/c?u=http://x.example/"}
+    rows = spark.createDataFrame([(link, base) for link in cases], "link string, base string")
+    found = rows.select("link", url_rules.resolved(rows.link, rows.base).alias("full")).collect()
+    assert {r.link: r.full for r in found} == {link: "http://h.example" + path for link, path in cases.items()}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("aeioubcdt", k=5)) for _ in range(80)]

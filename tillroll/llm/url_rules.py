@@ -66,12 +66,41 @@ def declared_target(html: Column) -> Column:
     )
 
 
-def resolved(link: Column, host: Column) -> Column:
-    """A link on a page of ``host`` as a full address; null for a path relative to the page."""
+def declared_base(html: Column) -> Column:
+    """The address that a page's relative links start from, if it names one."""
+    base = F.regexp_extract(html, r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)""", 1)
+    return F.nullif(base, F.lit(""))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path without its ``.`` and ``..`` steps."""
+    def step(done: Column, part: Column) -> Column:
+        return (
+            F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+            .when(part == ".", done)
+            .otherwise(F.concat(done, F.array(part)))
+        )
+
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
+def resolved(link: Column, base: Column) -> Column:
+    """A link on a page with the address ``base`` as a full address.
+
+    Null for links that lead to no page, such as ``mailto:``, and for relative ones
+    without a base.
+    """
+    site = F.when(host_of(base) != "", F.concat(F.lit("http://"), host_of(base)))
+    folder = F.regexp_extract(F.concat(F.lit("/"), F.ltrim(path_of(base), F.lit("/"))), r"^.*/", 0)
+    path, rest = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"[?#].*", 0)
     return (
         F.when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.lit("http://"), host, link))
-        .when(link.contains("://"), link)
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.rlike("^[^:/?#]+://"), link))
+        .when(link.startswith("#"), base)
+        .when(link.startswith("?"), F.concat(site, path_of(base), link))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest))
     )
 
 
@@ -85,6 +114,7 @@ def judge_urls(
     are joined by canonical links, by redirects that pages declare, and by
     ``redirects`` (two columns of addresses, from and to): one allow rule among them
     allows all, otherwise one block rule blocks all. Pages without any are allowed.
+    The rules speak for both ends of a link, whether or not these are among the pages.
 
     A null address, or one without ``://``, has an empty host and path, fits no rule and
     has no alias. Repeated rows are judged alike. Other columns are ignored. ``rules`` is
@@ -93,29 +123,41 @@ def judge_urls(
     """
     folder = new_run_dir(pages.sparkSession, "url-rules")
     host, path = F.col("host"), F.col("path")
+
+    def decision(url: Column) -> Column:
+        return _first(rules, host_of(url), path_of(url), lambda r: r.verdict)
+
     (
         pages.select(
             F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("url"),
             declared_target(F.col(f"`{html_col}`")).alias("link"),
+            declared_base(F.col(f"`{html_col}`")).alias("base"),
         )
         .withColumn("host", host_of(F.col("url")))
         .withColumn("path", path_of(F.col("url")))
-        .withColumn("link", resolved(F.col("link"), host))
+        .withColumn("base", F.coalesce(resolved(F.col("base"), F.col("url")), "url"))
+        .withColumn("link", resolved(F.col("link"), F.col("base")))
         .select(
             "id", "host", "path",
             _first(rules, host, path, lambda r: r.host + r.path).alias("rule"),
             _first(rules, host, path, lambda r: r.verdict).alias("own"),
             address(F.col("url")).alias("address"), address(F.col("link")).alias("target"),
+            decision(F.col("link")).alias("target_own"),
         )
         .write.parquet(folder)
     )
     judged = pages.sparkSession.read.parquet(folder)
     links = judged.where("target is not null and address is not null").select("address", "target")
+    rulings = judged.select("address", "own").union(
+        judged.where("target is not null").select("target", "target_own"))
     if redirects is not None:
-        links = links.union(redirects.select(*[address(F.col(f"`{c}`")) for c in redirects.columns[:2]]))
+        ends = [F.col(f"`{c}`") for c in redirects.columns[:2]]
+        links = links.union(redirects.select(*[address(end) for end in ends]))
+        for end in ends:
+            rulings = rulings.union(redirects.select(address(end), decision(end)))
     groups = connected_components(links)
     # "allow" sorts before "block", so the smallest decision has precedence.
-    own = judged.groupBy("address").agg(F.min("own").alias("own"))
+    own = rulings.groupBy("address").agg(F.min("own").alias("own"))
     placed = own.join(groups.withColumnRenamed("node", "address"), "address", "left")
     group = F.coalesce("component", "address")
     decided = placed.where("own is not null").groupBy(group.alias("component")).agg(F.min("own").alias("shared"))
