@@ -245,6 +245,20 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((scores[i] >= 0.5) == bool(label) for i, _, label in rows[300:]) and 0 <= scores[400] < 0.5
 
 
+def test_toxic_words_are_ranked_by_cover_and_count_texts_once(spark, monkeypatch):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeioubcdt", k=5)) for _ in range(80)]
+    # "grob" is in most toxic texts and two others, "zix" in six toxic ones, "wug" in one with many copies.
+    rows = [(i, " ".join(rng.choices(words, k=20) + ["grob"] * (i % 4 == 0 or i < 3) + ["zix"] * (i % 4 == 0 and i < 24)),
+             int(i % 4 == 0)) for i in range(400)]
+    rows += [(400 + i, "wug " + " ".join(words[:5]), 1) for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    listed = toxicity.train(table, table, toxicity.F.lit(True), max_labelled=40).weights
+    assert {"grob$", "zix$"} <= set(listed) and "wug$" not in listed
+    monkeypatch.setattr(toxicity, "MAX_TERMS", 2)
+    assert set(toxicity.train(table, table, toxicity.F.lit(True)).weights) == {"grob$", "grob"}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     for result in (

@@ -15,7 +15,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_column, texts_of
@@ -36,7 +36,7 @@ FEATURES = (
     "hit_count", "hit_density", "weight_density", "strongest", "near_second_person",
     "capitals", "punctuation", "exclamations", "disguised", "spelled_out",
 )
-# Documents that the classifier learns from at most; labels beyond that add little.
+# Documents that the trees learn from at most; the word list is learned from all.
 MAX_LABELLED = 200_000
 MAX_TERMS = 5_000
 
@@ -109,7 +109,9 @@ def choose_terms(
 ) -> dict[str, float]:
     """Terms that are much more frequent in documents with label 1, and their log odds.
 
-    Only the counts of the given halves are used. The strongest MAX_TERMS terms come back.
+    Only the counts of the given halves are used. At most MAX_TERMS terms come back: those
+    whose log odds, summed over the documents with label 1 that hold them, are highest. A
+    common word thus comes before a rare one that happens to occur in no other document.
     """
     used = F.col("half").isin(halves)
     totals = labelled.where(used).agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
@@ -119,9 +121,9 @@ def choose_terms(
         terms.where(used).groupBy("term")
         .agg(F.sum(F.col("n") * F.col("label")).alias("ones"), F.sum(F.col("n") * (1 - F.col("label"))).alias("zeros"))
         .where(F.col("ones") >= min_docs)
-        .select("term", weight.alias("weight"))
+        .select("term", "ones", weight.alias("weight"))
         .where(F.col("weight") >= min_weight)
-        .orderBy(F.desc("weight"), "term").limit(MAX_TERMS).collect()
+        .orderBy(F.desc(F.col("ones") * F.col("weight")), "term").limit(MAX_TERMS).collect()
     )
     return {row.term: row.weight for row in rows}
 
@@ -176,9 +178,10 @@ def train(
 ) -> ToxicityModel:
     """Learn from labelled documents for whose id ``usable`` holds.
 
-    Labelled documents beyond ``max_labelled`` are thinned by a hash of their id, so the
-    same ones are chosen in every run. Labels that are null or not 0 or 1 are ignored.
-    Eight tenths of the rest grow the trees and two tenths calibrate them.
+    The word list counts every distinct text once. For the trees, documents beyond
+    ``max_labelled`` are thinned by a hash of their id, so the same ones are chosen in
+    every run. Labels that are null or not 0 or 1 are ignored. Eight tenths of the texts
+    grow the trees and two tenths calibrate them; copies of a text stay together.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "toxicity")
@@ -189,24 +192,34 @@ def train(
     total = marked.count()
     share = min(1.0, max_labelled / max(total, 1))
     slot = F.pmod(F.xxhash64(F.col("id"), F.lit("part")), F.lit(1_000_000))
-    chosen = marked.where(slot < int(share * 1_000_000)) if share < 1 else marked
     (
         docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-        .join(chosen, "id")
-        .withColumn("tenth", F.pmod(F.xxhash64(F.col("id"), F.lit("tenth")), F.lit(10)))
+        .join(marked, "id")
+        .withColumn("chosen", slot < int(share * 1_000_000))
+        .withColumn("text_hash", F.xxhash64("text"))
+        .withColumn("tenth", F.pmod(F.xxhash64(F.col("text_hash"), F.lit("tenth")), F.lit(10)))
         .withColumn("half", F.col("tenth") % 2)
+        .withColumn("row", F.monotonically_increasing_id())
         .write.parquet(f"{folder}/labelled")
     )
     labelled = spark.read.parquet(f"{folder}/labelled")
     rate = labelled.agg(F.avg("label")).first()[0] or 0.0
-    count_terms(labelled).write.parquet(f"{folder}/terms")
+    # Only the rows' numbers are sorted, so that texts need not move.
+    same_text = Window.partitionBy("text_hash").orderBy(F.desc("label"), "row")
+    (
+        labelled.select("row", "text_hash", "label").withColumn("place", F.row_number().over(same_text))
+        .where("place > 1").select("row").write.parquet(f"{folder}/copies")
+    )
+    distinct = labelled.join(spark.read.parquet(f"{folder}/copies"), "row", "left_anti")
+    count_terms(distinct).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
+    learning = labelled.where("chosen").select("id", "text", "label", "tenth", "half")
     crossed = [
-        add_features(labelled.where(F.col("half") == half), choose_terms(terms, labelled, [1 - half]))
+        add_features(learning.where(F.col("half") == half), choose_terms(terms, distinct, [1 - half]))
         for half in (0, 1)
     ]
     crossed[0].union(crossed[1]).write.parquet(f"{folder}/features")
-    features, weights = spark.read.parquet(f"{folder}/features"), choose_terms(terms, labelled, [0, 1])
+    features, weights = spark.read.parquet(f"{folder}/features"), choose_terms(terms, distinct, [0, 1])
     growing = features.where("tenth < 8")
     if growing.select("label").distinct().count() < 2:
         return ToxicityModel(weights, rate)
