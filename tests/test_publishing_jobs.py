@@ -98,6 +98,28 @@ def test_date_partitioned_fact_reads_back_the_same_rows(spark, scratch_dir):
     assert any(name.startswith("event_date=") for name in os.listdir(os.path.join(root, "gold", "fact_sales")))
 
 
+def test_reports_from_files_compare_raw_and_published_revenue(spark, scratch_dir):
+    # Made-up files: p2 is not in the catalog, and u3 has no readable time.
+    root = os.path.join(scratch_dir, "file-reports")
+    os.makedirs(os.path.join(root, "uploads"))
+    files = {
+        "uploads/day1.csv": "transaction_id,customer_id,product_id,store_id,quantity,price,timestamp\n"
+                            "u1,c1,p1,S1,2,10.50,2024-05-01\nu1,c1,p1,S1,2,10.50,2024-05-01\n"
+                            "u2,c1,p2,S1,1,4,2024-05-01\nu3,c1,p1,S1,1,1,soon\n",
+        "customers.csv": "customer_id,name,city,segment\nc1,Ann,Oslo,Regular\n",
+        "products.csv": "product_id,category,brand\np1,Audio,Kelvo\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    paths = [os.path.join(root, name) for name in ("uploads", "customers.csv", "products.csv", "out")]
+    for _ in range(2):
+        check = publishing.reports_from_files(spark, *paths)
+        assert sorted(map(tuple, check.collect())) == [("p1", 43.0, 42.0), ("p2", 4.0, 0.0)]
+        assert _table_rows(spark, f"{root}/out/gold_top_products") == [(1, "p1", "Audio", "Kelvo", 42.0)]
+        assert spark.read.parquet(f"{root}/out/gold_fact_sales").count() == 2
+
+
 def test_layers_from_raw_files(spark, scratch_dir):
     # Made-up store uploads and exports written as files.
     root = os.path.join(scratch_dir, "raw-files")

@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows, data_dir
 from tillroll.operators import cleaning, lines, reports, star
 from tillroll.plans import sales_jobs
 from tillroll.sources import sinks, tables, views
-from tillroll.sources.schemas import SALES_CSV_HEADER, SALES_SCHEMA
+from tillroll.sources.schemas import CUSTOMER_SCHEMA, SALES_CSV_HEADER, SALES_SCHEMA
 
 ROWS = [
     "t1,c1,p1,s1,2,25000.00,2023-11-05 10:15:00",
@@ -53,6 +53,32 @@ def test_upload_text_feeds_the_lenient_ingest(spark, scratch_dir):
     assert reasons == ["bad_quantity", "header", "header", "header"]
 
 
+def test_line_numbers_are_exact_over_several_splits(spark, scratch_dir):
+    # Made-up text: carriage returns, empty lines in the middle and at the end, no final break.
+    texts = {
+        "long.csv": [f"line {i}" + "\r" * (i % 3 == 0) + "x" * (i % 50) for i in range(3000)] + ["", "", ""],
+        "short.csv": ["h", "", "a"],
+    }
+    folder = os.path.join(scratch_dir, "splits")
+    _write(os.path.join(folder, "S1", "long.csv"), "\n".join(texts["long.csv"]) + "\n")
+    _write(os.path.join(folder, "short.csv"), "\n".join(texts["short.csv"]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        found = tables.read_upload_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [(name, i + 1, line) for name, text in texts.items() for i, line in enumerate(text)]
+    assert sorted((os.path.basename(r.file_name), r.line_number, r.line) for r in found) == sorted(expected)
+
+
+def test_csv_reader_can_keep_empty_text_apart(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv", "customers.csv")
+    _write(path, 'customer_id,name,city,segment\nc1,,"", x \nc2,"two\r\nlines","say ""hi""",\n')
+    rows = tables.read_csv(spark, path, CUSTOMER_SCHEMA, keep_empty=True).collect()
+    assert sorted(map(tuple, rows)) == [("c1", None, "", " x "), ("c2", "two\r\nlines", 'say "hi"', None)]
+
+
 def test_text_reader_keeps_every_line(spark, scratch_dir):
     path = os.path.join(scratch_dir, "text", "x.csv")
     _write(path, "\n".join([SALES_CSV_HEADER, *ROWS]) + "\n")

@@ -9,6 +9,8 @@ non-negative price; it accepts missing ids and any time text. The silver rule
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,8 +97,8 @@ def revenue_by_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_sales_lines(lines: DataFrame) -> DataFrame:
-    """Non-header lines as the seven typed sales columns.
+def typed_sales_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Non-header lines as the seven typed sales columns, after the line columns ``also``.
 
     The first seven fields are taken (missing ones NULL, further ones ignored);
     quantity is an INT when it is a whole number in range and price a DOUBLE
@@ -106,6 +108,7 @@ def typed_sales_lines(lines: DataFrame) -> DataFrame:
         ~F.coalesce(_field(1) == "transaction_id", F.lit(False))
     )
     return fields.select(
+        *also,
         _field(1).alias("transaction_id"),
         _field(2).alias("customer_id"),
         _field(3).alias("product_id"),
@@ -116,9 +119,9 @@ def typed_sales_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def silver_sales(lines: DataFrame) -> DataFrame:
-    """Raw lines typed and validated with the strict ``clean_sales`` rule."""
-    return clean_sales(typed_sales_lines(lines))
+def silver_sales(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Raw lines typed and validated with the strict ``clean_sales`` rule, with the line columns ``also``."""
+    return clean_sales(typed_sales_lines(lines, also), also)
 
 
 def silver_rejects(lines: DataFrame) -> DataFrame:

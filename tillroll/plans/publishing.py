@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, dashboard, dimensions, lines, reports, spelling, star
 from tillroll.session import new_run_dir, use_utc
@@ -37,6 +38,11 @@ def publish_reports(
     """Validate and enrich sales, then replace gold_fact_sales, gold_top_products,
     gold_monthly_trend and gold_city_revenue under ``output_dir``. Returns the published fact."""
     enriched = star.enriched_sales(cleaning.clean_sales(sales), customers, products)
+    return publish_enriched(spark, enriched, output_dir)
+
+
+def publish_enriched(spark: SparkSession, enriched: DataFrame, output_dir: str) -> DataFrame:
+    """The tables of ``publish_reports`` from sales that are already enriched."""
     fact = _publish(spark, enriched, f"{output_dir}/gold_fact_sales")
     replace_table(reports.top_products(fact), f"{output_dir}/gold_top_products")
     replace_table(reports.monthly_trend(fact), f"{output_dir}/gold_monthly_trend")
@@ -44,6 +50,34 @@ def publish_reports(
     return fact
 
 
+def reports_from_files(
+    spark: SparkSession, uploads_path: str, customers_path: str, products_path: str, output_dir: str
+) -> DataFrame:
+    """The main run from raw files: land them, sum the revenue of their lines, publish the
+    reports, and compare the two.
+
+    The files are landed unchanged under ``bronze``. ``raw_revenue`` per product comes
+    straight from the lines that the lenient rule keeps, and ``published_revenue`` from
+    the published fact, which holds only strictly valid lines of known customers and
+    products. A product missing on one side has 0.0 there. The comparison is itself
+    written as ``revenue_check``. A rerun replaces every table.
+    """
+    use_utc(spark)
+    bronze = f"{output_dir}/bronze"
+    bronze_ingest(spark, raw_file_sources(spark, uploads_path, customers_path, products_path), bronze)
+    sales_lines, customers, products = (
+        spark.read.parquet(f"{bronze}/{name}") for name in (BRONZE_SALES_LINES, BRONZE_CUSTOMERS, BRONZE_PRODUCTS)
+    )
+    enriched = star.enriched_sales(lines.silver_sales(sales_lines), customers, products)
+    fact = publish_enriched(spark, enriched, output_dir)
+    raw = lines.revenue_by_product(sales_lines).withColumnRenamed("total_revenue", "raw_revenue")
+    published = fact.groupBy("product_id").agg(F.sum("revenue").alias("published_revenue"))
+    check = raw.join(published, "product_id", "full").select(
+        "product_id", *[F.coalesce(name, F.lit(0.0)).alias(name) for name in ("raw_revenue", "published_revenue")]
+    )
+    return _publish(spark, check, f"{output_dir}/revenue_check")
+
+
 # Layers
 
 BRONZE_SALES_LINES = "sales_lines"
@@ -99,8 +133,8 @@ def raw_file_sources(
     numbered lines, unparsed) and headed CSV exports of customers and products."""
     return {
         BRONZE_SALES_LINES: lambda: tables.read_upload_lines(spark, uploads_path),
-        BRONZE_CUSTOMERS: lambda: tables.read_csv(spark, customers_path, CUSTOMER_SCHEMA),
-        BRONZE_PRODUCTS: lambda: tables.read_csv(spark, products_path, PRODUCT_SCHEMA),
+        BRONZE_CUSTOMERS: lambda: tables.read_csv(spark, customers_path, CUSTOMER_SCHEMA, keep_empty=True),
+        BRONZE_PRODUCTS: lambda: tables.read_csv(spark, products_path, PRODUCT_SCHEMA, keep_empty=True),
     }
 
 

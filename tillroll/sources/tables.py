@@ -6,10 +6,11 @@ fixed schema, so a scan reads only the columns and row groups a query needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.session import new_run_dir
 from tillroll.sources.schemas import (
     CSV_LINE_SCHEMA,
     CUSTOMER_SCHEMA,
@@ -62,13 +63,19 @@ def read_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENT_FEED_TABLE)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, keep_empty: bool = False) -> DataFrame:
     """Read headed CSV files with a fixed schema.
 
     Columns bind by position. A field that does not fit its type becomes NULL
-    and the row is kept; extra fields are dropped.
+    and the row is kept; extra fields are dropped. With ``keep_empty``, for files
+    written by another system, ``""`` is empty text while nothing between two commas is
+    NULL, and quoted fields may hold line breaks (a file is then not split).
     """
-    return spark.read.schema(schema).csv(path, header=True, mode="PERMISSIVE", escape='"')
+    reader = spark.read.schema(schema).options(header=True, mode="PERMISSIVE", escape='"')
+    if keep_empty:
+        # The reader's mark for NULL must be one that no field can hold.
+        reader = reader.options(multiLine=True, nullValue="\0\0")
+    return reader.csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,18 +85,35 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded CSV files (in sub-folders too, such as one per store) as
+def read_upload_lines(spark: SparkSession, path: str | list[str], line_break: str = "\n") -> DataFrame:
+    """Read uploaded text files (in sub-folders too, such as one per store) as
     (file_name, line_number, line), line numbers from 1.
 
-    Each file is read whole and split into its lines, which keeps line numbers
-    exact; this suits upload-sized files (one file is one row until it is
-    split). A trailing line break does not make an extra empty line.
+    Text stays exact: a carriage return before the break and empty last lines are kept.
+    Give ``line_break="\\r\\n"`` for files that end their lines so.
+
+    Large files are read in splits by several tasks. The lines are first written to the
+    work folder with the split they came from and their order in it. A line's number is
+    then its place in the split plus the lines of all splits before it, which takes one
+    small row per split and no sort or shuffle of the lines.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+    folder = new_run_dir(spark, "upload-lines")
+    reader = spark.read.options(recursiveFileLookup=True, lineSep=line_break)
+    reader.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("_text"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
+    ).write.parquet(f"{folder}/lines")
+    placed = spark.read.parquet(f"{folder}/lines")
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = placed.groupBy("file_name", "_split").agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    splits.select(
+        "file_name", "_split", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")
+    ).write.parquet(f"{folder}/splits")
+    number = F.col("_place") + F.col("_shift") + 1
+    return placed.join(spark.read.parquet(f"{folder}/splits"), ["file_name", "_split"]).select(
+        "file_name", number.cast("int").alias("line_number"), "line"
     )
-    return files.select(
-        "file_name", F.posexplode(F.split("_text", r"\r?\n")).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_number"), "line")
