@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm import article, bpe, credentials, exact_copies, packing, quality, repeats, toxicity, url_rules
+from tillroll.llm import (
+    article, bpe, credentials, exact_copies, merkle, packing, quality, repeats, toxicity, url_rules,
+)
 from tillroll.llm.near_copies import near_copies
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -148,3 +150,20 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(credentials.listed(strong), 256).alias("base_sha256"),
         credentials.listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle digests of every document, and a trial of them: half of the documents are checked
+    with their line breaks deleted, which must show wherever there were any."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    without_breaks = [F.col(name) for name in fields[:-1]] + [F.translate("text", "\n", "")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, merkle.record_digest(*without_breaks))
+    docs = _table(spark, data_dir, "documents").withColumn("altered", altered)
+    found = merkle.manifest(docs, fields, "source", "doc_id", also=["altered"])
+    checked = merkle.check_rows(found.withColumn("now", F.coalesce("altered", "leaf")), "now")
+    shown = {name: F.lower(F.hex(name)).alias(name) for name in ("leaf", "subroot", "root", "folded_root")}
+    proof = F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256")
+    return checked.select(
+        "doc_id", shown["leaf"], shown["subroot"], shown["root"], proof, shown["folded_root"],
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
