@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm import (
-    article, bpe, credentials, exact_copies, merkle, packing, quality, repeats, toxicity, url_rules,
+    article, bpe, credentials, exact_copies, lexical, merkle, packing, quality, repeats, toxicity, url_rules,
 )
 from tillroll.llm.near_copies import near_copies
 
@@ -167,3 +167,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", shown["leaf"], shown["subroot"], shown["root"], proof, shown["folded_root"],
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return lexical.best_documents(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"))
