@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm import (
-    article, bpe, credentials, exact_copies, lexical, merkle, packing, quality, repeats, toxicity, url_rules,
+    article, bpe, credentials, exact_copies, jaccard, lexical, merkle, packing, quality, repeats, toxicity, url_rules,
 )
 from tillroll.llm.near_copies import near_copies
 
@@ -172,3 +172,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that score highest for each benchmark item."""
     return lexical.best_documents(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents with nearly the same three-word sequences, for every document."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"))
