@@ -14,6 +14,7 @@ shares an n-gram but is not yet connected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,8 +31,10 @@ from tillroll.session import new_run_dir
 # only make the order less apt, never the result.
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 10
-# Places in the filter that tells which documents need their n-grams once more.
+# Places in the filters that tell which documents need their n-grams once more, and which
+# n-grams several groups share.
 FILTER_PLACES = 1 << 23
+MEETING_PLACES = 1 << 27
 KNOWN_WORDS = 1 << 20
 
 
@@ -100,51 +103,97 @@ def _count_grams(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Size, digest and prefix of every document's set."""
+    """Size, digest and prefix of every document's set, and the ``key`` of its group: size and prefix."""
 
     def run(batches):
         known = WordHashes()
         for ids, batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, keys, prefixes = [], [], [], []
             for text in batch:
                 grams = gram_hashes(text, words, known)
                 n = len(grams)
                 order = np.lexsort((grams, levels[grams % np.uint64(COUNTERS)]))
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                prefixes.append(grams[order[: n - -(-n * percent // 100) + 1]].view(np.int64))
+                prefix = grams[order[: n - -(-n * percent // 100) + 1]]
+                keys.append(xxhash.xxh3_128_digest(prefix.tobytes() + n.to_bytes(8, "little")))
+                prefixes.append(prefix.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "n", "digest", "prefix"],
+                [ids, pa.array(sizes, pa.int64()), *(pa.array(v, pa.binary()) for v in (digests, keys, prefixes))],
+                ["id", "n", "digest", "key", "prefix"],
             )
 
-    return _map_texts(texts, run, "id long, n long, digest binary, prefix array<long>")
+    return _map_texts(texts, run, "id long, n long, digest binary, key binary, prefix binary")
 
 
-def _sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The n-gram hashes of the documents in ``ids``, and of a few others.
+class PlaceFilter:
+    """Which of a fixed number of places the values of a column have, for use in Python workers.
 
-    The ids are turned into a filter of fixed size, so that texts stay out of shuffles.
+    A value that is not in the column can have the place of one that is.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_PLACES))
-    bits = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")
-    )
-    wanted = {row["bucket"]: row["bits"] for row in bits.toArrow().to_pylist()}
+
+    def __init__(self, values: DataFrame, places: int = FILTER_PLACES):
+        (name,) = values.columns
+        # Numbered from 1, as the bitmap functions put 1 to 32,768 into bucket 1, and so on.
+        place = F.pmod(F.col(name), F.lit(places)) + 1
+        bits = values.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")
+        )
+        self.places = places
+        self.rows = {row["bucket"]: zlib.compress(row["bits"], 1) for row in bits.toArrow().to_pylist()}
+
+    def load(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that tells for an array of values whether each may be in the column."""
+        bits = np.zeros(self.places // 8, np.uint8)
+        for bucket, packed in self.rows.items():
+            row = np.frombuffer(zlib.decompress(packed), np.uint8)
+            bits[(bucket - 1) * len(row) : bucket * len(row)] = row
+
+        def has(values: np.ndarray) -> np.ndarray:
+            place = np.mod(values, self.places)
+            return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+        return has
+
+
+def _grams_of(groups: DataFrame, only: PlaceFilter | None = None) -> DataFrame:
+    """One row (``gram``, ``at``, ``n``, ``group``) per n-gram of each group's prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        has = only.load() if only else None
         for batch in batches:
-            buckets, positions = (batch.column(i).to_numpy() for i in (2, 3))
-            needed = np.array(
-                [b in wanted and wanted[b][p >> 3] >> (p & 7) & 1 for b, p in zip(buckets, positions)], bool
+            prefixes = [np.frombuffer(p.as_buffer(), np.int64) for p in batch.column(2)]
+            lengths = [len(p) for p in prefixes]
+            grams = np.concatenate([*prefixes, np.zeros(0, np.int64)])
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            at = np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            if has:
+                kept = has(grams)
+                grams, rows, at = grams[kept], rows[kept], at[kept]
+            rows = pa.array(rows.astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams), pa.array(at.astype(np.int32)), batch.column(1).take(rows), batch.column(0).take(rows)],
+                ["gram", "at", "n", "group"],
             )
-            batch = batch.filter(pa.array(needed))
+
+    return groups.select("group", "n", "prefix").mapInArrow(run, "gram long, at int, n long, group long")
+
+
+def _sets_of(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The n-gram hashes of the documents in ``pairs``, and of a few others.
+
+    A filter of fixed size picks the documents, so that texts stay out of shuffles.
+    """
+    needed = PlaceFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, has = WordHashes(), needed.load()
+        for batch in batches:
+            batch = batch.filter(pa.array(has(batch.column(0).to_numpy(zero_copy_only=False))))
             grams = [gram_hashes(text, words, known).tobytes() for text in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["id", "grams"])
 
-    placed = texts.select("id", "text", F.bitmap_bucket_number(place), F.bitmap_bit_position(place))
-    return placed.mapInArrow(run, "id long, grams binary")
+    return texts.where("id IS NOT NULL").mapInArrow(run, "id long, grams binary")
 
 
 def _needed(n1: Column, n2: Column, percent: int) -> Column:
@@ -204,42 +253,40 @@ def similar_documents(
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     found = keep(_prefixes(texts, words, percent, _count_grams(texts, words)), "prefixes")
     filled = found.where("n > 0 AND id IS NOT NULL")
-    # Equal sets are linked without a look at their members.
-    sets = keep(filled.groupBy("digest", "n", "prefix").agg(F.min("id").alias("id")), "distinct")
-    groups = keep(sets.groupBy("n", "prefix").agg(F.min("id").alias("group"), F.count("*").alias("sets")), "groups")
-    crowded = groups.where("sets > 1").select("n", "prefix", "group")
-    others = sets.join(crowded, ["n", "prefix"]).select("group", "id")
-    members = keep(
-        groups.select("group", F.col("group").alias("id")).union(others.where(F.col("group") != F.col("id"))), "members"
+    groups = keep(
+        filled.groupBy("key").agg(F.min(F.struct("id", "n", "prefix")).alias("first"))
+        .select("key", F.col("first.id").alias("group"), "first.n", "first.prefix"), "groups",
     )
+    # Equal sets are linked without a look at their members: one stands for all.
+    sets = filled.groupBy("digest").agg(F.min(F.struct("id", "key")).alias("first")).select("digest", "first.*")
+    sets = keep(sets.join(groups.select("key", "group"), "key").select("digest", "id", "group"), "members")
+    members = sets.select("group", "id").union(groups.select("group", F.col("group").alias("id"))).distinct()
 
-    grams = groups.select("n", "group", F.posexplode("prefix").alias("at", "gram"))
+    meeting = _grams_of(groups).groupBy("gram").count().where("count > 1").select("gram")
+    grams = keep(_grams_of(groups, PlaceFilter(meeting, MEETING_PLACES)), "grams")
     place = F.struct("at", "n", "group")
-    meeting = keep(
-        grams.groupBy("gram").agg(F.min(place).alias("b"), F.count("*").alias("groups")).where("groups > 1"), "meeting"
-    )
-    shared = keep(grams.join(meeting, "gram").select("gram", place.alias("a"), "b"), "shared")
+    centres = grams.groupBy("gram").agg(F.min(place).alias("b"), F.count("*").alias("groups")).where("groups > 1")
+    shared = keep(grams.join(centres, "gram").select("gram", place.alias("a"), "b"), "shared")
     first = (
         shared.where((F.col("a.group") != F.col("b.group")) & _can_link(percent))
         .select(F.col("a.group").alias("group"), F.col("b.group").alias("b")).distinct()
         .join(members, "group").select(F.col("id").alias("a"), "b")
         .union(members.where(F.col("group") != F.col("id")).select(F.col("id").alias("a"), F.col("group").alias("b")))
     )
-    met = shared.select(F.col("a.group").alias("group")).union(crowded.select("group")).distinct()
-    needed = met.join(members, "group").select("id")
-    compared = keep(_sets_of(texts, needed, words), "sets")
-    links = keep(_similar(first.distinct(), compared, percent), "links-first")
+    first = keep(first.distinct(), "first")
+    links = keep(_similar(first, keep(_sets_of(texts, first, words), "first-sets"), percent), "first-links")
 
-    connected = keep(connected_components(links), "connected")
+    connected = connected_components(links).withColumnRenamed("node", "id")
     placed = keep(
-        members.join(connected.withColumnRenamed("node", "id"), "id", "left").select(
-            "group", "id", F.coalesce("component", "id").alias("component")
-        ), "placed",
+        members.join(connected, "id", "left").select("group", "id", F.coalesce("component", "id").alias("component")),
+        "placed",
+    )
+    rest = keep(_not_connected(shared, placed, percent), "rest")
+    links = links.union(
+        keep(_similar(rest, keep(_sets_of(texts, rest, words), "rest-sets"), percent), "rest-links")
     )
-    rest = _not_connected(shared, placed, percent)
-    links = links.union(keep(_similar(keep(rest, "rest"), compared, percent), "links-rest"))
 
-    copies = filled.join(sets.select("digest", "n", F.col("id").alias("low")), ["digest", "n"]).where("id != low")
+    copies = filled.join(sets.select("digest", F.col("id").alias("low")), "digest").where("id != low")
     component = connected_components(links.union(copies.select("id", "low")))
     return (
         found.join(component, F.col("id") == F.col("node"), "left")
