@@ -11,6 +11,7 @@ task holds a whole list of a common term or the scores of all items.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -29,6 +30,8 @@ OWNERS = (0.001, 0.02, 1.0)
 # Places in the filter that tells which terms occur in items. Its size is fixed.
 FILTER_PLACES = 1 << 20
 ITEMS_AT_ONCE = 512
+# Terms of which a task remembers whether items have them.
+KNOWN_TERMS = 1 << 17
 
 # ASCII letters and digits and all characters beyond ASCII make terms; A-Z are lower-cased.
 _TERM_BYTES = bytes(
@@ -98,28 +101,29 @@ def _postings(docs: DataFrame, id_col: str, text_col: str, wanted: np.ndarray) -
         known: dict[bytes, bool] = {}
         for number, batch in enumerate(batches):
             batch = batch.sort_by("id")
-            found: dict[bytes, tuple[list, list, list]] = defaultdict(lambda: ([], [], []))
-            sizes = []
-            for place, text in enumerate(texts_of(batch.column(2))):
-                terms = terms_of(text)
+            found: dict[bytes, tuple[array, array, array]] = defaultdict(lambda: (array("i"), array("i"), array("q")))
+            sizes = array("q")
+            for place, text in enumerate(batch.column(2)):
+                terms = terms_of(text.as_py() or "")
                 sizes.append(len(terms))
                 for term, times in Counter(terms).items():
                     use = known.get(term)
                     if use is None:
-                        if len(known) > FILTER_PLACES:
+                        if len(known) > KNOWN_TERMS:
                             known.clear()
                         use = known[term] = bool(wanted[_place(term) % FILTER_PLACES])
                     if use:
                         for values, value in zip(found[term], (place, times, len(terms))):
                             values.append(value)
             part, rows = batch.column(0)[0].as_py() if len(batch) else 0, len(found)
-            lists = list(zip(*found.values())) or [[], [], []]
+            places, times, lengths = zip(*found.values()) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([
                 pa.array([part] * (rows + 1), pa.int32()), pa.array([number] * (rows + 1), pa.int32()),
                 pa.array([None, *found], pa.binary()),
                 pa.array([batch.column(1).to_pylist()] + [None] * rows, pa.list_(pa.int64())),
-                pa.array([None, *lists[0]], pa.list_(pa.int32())), pa.array([None, *lists[1]], pa.list_(pa.int32())),
-                pa.array([sizes, *lists[2]], pa.list_(pa.int64())),
+                pa.array([None, *map(np.asarray, places)], pa.list_(pa.int32())),
+                pa.array([None, *map(np.asarray, times)], pa.list_(pa.int32())),
+                pa.array([np.asarray(sizes), *map(np.asarray, lengths)], pa.list_(pa.int64())),
             ], ["part", "slice", "term", "docs", "places", "times", "sizes"])
 
     return slim.mapInArrow(run, fields)
