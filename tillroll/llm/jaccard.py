@@ -36,6 +36,8 @@ COUNTERS_PER_ROW = 1 << 10
 FILTER_PLACES = 1 << 23
 MEETING_PLACES = 1 << 27
 KNOWN_WORDS = 1 << 20
+# Sets that one task compares with the same other at a time.
+SETS_AT_ONCE = 100
 
 
 class WordHashes(dict):
@@ -212,23 +214,32 @@ def _can_link(percent: int) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of documents whose sets are similar, by comparing them in full."""
-    held = pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b").join(
-        sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a"
-    )
+    """The pairs (``a``, ``b``) of documents whose sets are similar, by comparing them in full.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = []
-            for one, other in zip(batch.column(2), batch.column(3)):
-                one, other = (np.frombuffer(g.as_buffer(), np.uint64) for g in (one, other))
-                merged = np.concatenate([one, other])
-                merged.sort(kind="stable")
-                shared = int((merged[1:] == merged[:-1]).sum())
-                close.append(100 * shared >= percent * (len(merged) - shared))
-            yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
-
-    return held.select("a", "b", "grams_a", "grams_b").mapInArrow(run, "a long, b long")
+    The sets that are compared with one ``b`` meet in a task, so that each travels once. Where
+    they are many, they are dealt over several tasks, each with its own copy of ``b``.
+    """
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / SETS_AT_ONCE).alias("parts"))
+    dealt = pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
+    centres = dealt.select(F.col("b").alias("id"), "b", "part", F.lit(True).alias("centre")).distinct()
+    places = dealt.select(F.col("a").alias("id"), "b", "part", F.lit(False).alias("centre")).union(centres)
+
+    def compare(table: pa.Table) -> pa.Table:
+        close = []
+        held = [(i, np.frombuffer(g.as_buffer(), np.uint64), c.as_py())
+                for i, g, c in zip(table["id"], table["grams"], table["centre"])]
+        # An id that occurs on several rows has several sets.
+        for centre in [grams for _, grams, is_centre in held if is_centre]:
+            for i, grams, is_centre in held:
+                if not is_centre:
+                    merged = np.concatenate([centre, grams])
+                    merged.sort(kind="stable")
+                    shared = int((merged[1:] == merged[:-1]).sum())
+                    if 100 * shared >= percent * (len(merged) - shared):
+                        close.append(i.as_py())
+        return pa.table({"a": pa.array(close, pa.int64()), "b": pa.array([table["b"][0].as_py()] * len(close), pa.int64())})
+
+    return places.join(sets, "id").groupBy("b", "part").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(
