@@ -43,6 +43,7 @@ CASES = {
     "total_sales": (jobs.total_sales, sql.TOTAL_SALES_SQL),
     "average_order_value": (jobs.average_order_value, sql.AVERAGE_ORDER_VALUE_SQL),
     "average_order_value_by_city": (jobs.average_order_value_by_city, sql.AVERAGE_ORDER_VALUE_BY_CITY_SQL),
+    "sales_measures_cube": (jobs.sales_measures_cube, sql.SALES_MEASURES_CUBE_SQL),
     "previous_month_sales": (jobs.previous_month_sales, sql.PREVIOUS_MONTH_SALES_SQL),
     "sales_growth": (jobs.sales_growth, sql.SALES_GROWTH_SQL),
     "category_sales_growth": (jobs.category_sales_growth, sql.CATEGORY_SALES_GROWTH_SQL),

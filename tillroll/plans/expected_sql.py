@@ -236,6 +236,14 @@ AVERAGE_ORDER_VALUE_SQL = _q(CTE_ENRICHED, """SELECT sum(revenue) AS total_sales
   sum(revenue) / nullif(count(DISTINCT transaction_id), 0) AS average_order_value
 FROM enriched""")
 
+_CUBE_FIELDS = ["city", "segment", "category", "brand", "year_month"]
+SALES_MEASURES_CUBE_SQL = _q(CTE_ENRICHED, f"""SELECT
+  concat_ws(',', {", ".join(f"CASE WHEN grouping({f}) = 0 THEN '{f}' END" for f in _CUBE_FIELDS)}) AS grouped_by,
+  {", ".join(_CUBE_FIELDS)}, sum(revenue) AS total_sales, count(DISTINCT transaction_id) AS transactions,
+  sum(revenue) / count(DISTINCT transaction_id) AS average_order_value
+FROM (SELECT *, strftime(event_timestamp, '%Y-%m') AS year_month FROM enriched)
+GROUP BY CUBE ({", ".join(_CUBE_FIELDS)}) HAVING count(*) > 0""")
+
 AVERAGE_ORDER_VALUE_BY_CITY_SQL = _q(CTE_ENRICHED, """SELECT city, sum(revenue) AS total_sales,
   count(DISTINCT transaction_id) AS transactions,
   sum(revenue) / nullif(count(DISTINCT transaction_id), 0) AS average_order_value

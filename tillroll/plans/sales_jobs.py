@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import alerts, baskets, cleaning, dimensions, measures, reports, star
+from tillroll.operators import alerts, baskets, cleaning, cube, dimensions, measures, reports, star
 from tillroll.session import use_utc, work_root
 from tillroll.sources import tables, views
 
@@ -236,6 +236,11 @@ def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.average_order_value(load_enriched_sales(spark, data_dir))
 
 
+def sales_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales measures for every combination of city, segment, category, brand and month."""
+    return cube.sales_measures_cube(load_enriched_sales(spark, data_dir))
+
+
 def average_order_value_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average order value recomputed per city."""
     return measures.average_order_value(load_enriched_sales(spark, data_dir), by=["city"])
