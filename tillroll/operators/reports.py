@@ -295,24 +295,17 @@ def product_price_history(sold: DataFrame, products: DataFrame) -> DataFrame:
     """Every price each product sold at, with when it was first and last seen and how
     much sold at it; shows price changes and promotions over time.
 
-    Sales are summed per (product_id, price) before the join that drops unlisted products,
-    so it sees one row per price. A product with several catalog rows counts once for each.
+    Sales are summed per (product_id, price) before unlisted products are dropped, so that
+    step sees one row per price. A product with several catalog rows counts once.
     Columns: product_id, price, first_sold, last_sold, lines, units and revenue.
     """
-    per = sold.groupBy(PRODUCT_KEY, "price").agg(
+    return sold.groupBy(PRODUCT_KEY, "price").agg(
         F.min("event_timestamp").alias("first_sold"),
         F.max("event_timestamp").alias("last_sold"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
         F.sum("revenue").alias("revenue"),
-    )
-    listed = distinct_rows(products.select(PRODUCT_KEY, "category", "brand"), PRODUCT_KEY).groupBy(
-        PRODUCT_KEY
-    ).agg(F.count(F.lit(1)).alias("_rows"))
-    return per.join(listed, PRODUCT_KEY).select(
-        PRODUCT_KEY, "price", "first_sold", "last_sold",
-        *[(F.col(name) * F.col("_rows")).alias(name) for name in ("lines", "units", "revenue")],
-    )
+    ).join(products.select(PRODUCT_KEY), PRODUCT_KEY, "left_semi")
 
 
 def refund_lines_by_product(sales: DataFrame) -> DataFrame:

@@ -427,10 +427,11 @@ SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, strftime(a.m, '%Y-%m') AS ye
 FROM active a JOIN first f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
 GROUP BY f.cohort, a.m, s.cohort_customers""")
 
-PRODUCT_PRICE_HISTORY_SQL = _q(CTE_ENRICHED, """SELECT product_id, price,
+PRODUCT_PRICE_HISTORY_SQL = _q(CTE_CLEAN, """SELECT product_id, price,
   min(event_timestamp) AS first_sold, max(event_timestamp) AS last_sold, count(*) AS lines,
   CAST(sum(quantity) AS BIGINT) AS units, sum(revenue) AS revenue
-FROM enriched GROUP BY product_id, price""")
+FROM clean WHERE customer_id IN (SELECT customer_id FROM customer_records)
+  AND product_id IN (SELECT product_id FROM product_catalog) GROUP BY product_id, price""")
 
 REFUND_LINES_BY_PRODUCT_SQL = """SELECT product_id, count(*) AS return_lines,
   CAST(sum(-CAST(quantity AS BIGINT)) AS BIGINT) AS returned_units,

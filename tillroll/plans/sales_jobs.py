@@ -305,7 +305,9 @@ def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price each product sold at, with when and how much."""
-    return reports.product_price_history(join_customer(spark, data_dir), tables.read_products(spark, data_dir))
+    customers = tables.read_customers(spark, data_dir).select("customer_id")
+    sold = load_clean_sales(spark, data_dir).join(customers, "customer_id", "left_semi")
+    return reports.product_price_history(sold, tables.read_products(spark, data_dir))
 
 
 def refund_lines_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
