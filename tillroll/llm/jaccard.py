@@ -213,16 +213,19 @@ def _can_link(percent: int) -> Column:
     return (F.col("a.n") - F.col("a.at") >= needed) & (F.col("b.n") - F.col("b.at") >= needed)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """The pairs (``a``, ``b``) of documents whose sets are similar, by comparing them in full.
 
     The sets that are compared with one ``b`` meet in a task, so that each travels once. Where
-    they are many, they are dealt over several tasks, each with its own copy of ``b``.
+    they are many, they are dealt over several tasks, each with its own copy of ``b``. Where
+    each set has to go is written down first, so that Spark knows how small that table is and
+    need not shuffle the sets to join them with it.
     """
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / SETS_AT_ONCE).alias("parts"))
     dealt = pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
     centres = dealt.select(F.col("b").alias("id"), "b", "part", F.lit(True).alias("centre")).distinct()
-    places = dealt.select(F.col("a").alias("id"), "b", "part", F.lit(False).alias("centre")).union(centres)
+    dealt.select(F.col("a").alias("id"), "b", "part", F.lit(False).alias("centre")).union(centres).write.parquet(folder)
+    places = pairs.sparkSession.read.parquet(folder)
 
     def compare(table: pa.Table) -> pa.Table:
         close = []
@@ -285,7 +288,8 @@ def similar_documents(
         .union(members.where(F.col("group") != F.col("id")).select(F.col("id").alias("a"), F.col("group").alias("b")))
     )
     first = keep(first.distinct(), "first")
-    links = keep(_similar(first, keep(_sets_of(texts, first, words), "first-sets"), percent), "first-links")
+    first_sets = keep(_sets_of(texts, first, words), "first-sets")
+    links = keep(_similar(first, first_sets, percent, f"{folder}/first-places"), "first-links")
 
     connected = connected_components(links).withColumnRenamed("node", "id")
     placed = keep(
@@ -293,9 +297,8 @@ def similar_documents(
         "placed",
     )
     rest = keep(_not_connected(shared, placed, percent), "rest")
-    links = links.union(
-        keep(_similar(rest, keep(_sets_of(texts, rest, words), "rest-sets"), percent), "rest-links")
-    )
+    rest_sets = keep(_sets_of(texts, rest, words), "rest-sets")
+    links = links.union(keep(_similar(rest, rest_sets, percent, f"{folder}/rest-places"), "rest-links"))
 
     copies = filled.join(sets.select("digest", F.col("id").alias("low")), "digest").where("id != low")
     component = connected_components(links.union(copies.select("id", "low")))
