@@ -60,6 +60,12 @@ def test_packing_places_every_token_once(docs):
     assert all(n <= 64 and n & (n - 1) == 0 for n in sizes.values())
 
 
+def test_dropping_copies_leaves_columns_named_like_its_marks(spark):
+    rows = [(1, "a b", "mine", "g1"), (2, "ab", "mine", "g2"), (3, "c", None, "g3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, group_size string")
+    assert sorted(map(tuple, exact_copies.drop_copies(docs).collect())) == [rows[0], rows[2]]
+
+
 def test_exact_copies(docs):
     marked = {(r.doc_id, r.text): r for r in exact_copies.mark_copies(docs).collect()}
     assert marked[12, "tiny  text"].kept and not marked[11, "tiny text"].kept

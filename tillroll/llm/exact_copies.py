@@ -28,7 +28,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows in groups that still hold several are hashed in full. All counts are aggregated
     before the shuffle. The groups are written down, so that their joins are planned by their
     true size: small ones are broadcast, and otherwise a hot group is split by the adaptive
-    skew join. Rows that are alone get a key of their own, which spreads them.
+    skew join. Rows that are alone keep their length and first hash as a key, which no other row has.
     """
     spark, docs = docs.sparkSession, docs.drop("keep_id", "group_size", "kept")
     folder = new_run_dir(spark, "exact-copies")
@@ -41,7 +41,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sizes = heads.groupBy(size).agg(F.sum("n").alias("n")).where("n > 1").select(size)
     shared = heads.where("n > 1").join(sizes, size, "left_semi").select(size, head, F.lit(True).alias(full))
     shared.write.parquet(f"{folder}/heads")
-    alone = F.hex(F.xxhash64(size, head))
+    alone = F.concat_ws(":", size, head)
     hashed = keyed.join(spark.read.parquet(f"{folder}/heads"), [size, head], "left").withColumn(
         full, F.when(F.col(full), F.sha2(squeezed(text), 256)).otherwise(alone)
     )
@@ -67,7 +67,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts, with the columns of ``docs``."""
-    marked = mark_copies(docs, id_col, text_col)
-    return marked.where("kept").dropDuplicates([id_col, text_col]).select(
-        *[F.col(f"`{name}`") for name in docs.columns]
+    # Under numbers for names, no column can clash with the marks.
+    names = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    marked = mark_copies(docs.toDF(*names.values()), names[id_col], names[text_col])
+    return marked.where("kept").dropDuplicates([names[id_col], names[text_col]]).select(
+        *[F.col(number).alias(name) for name, number in names.items()]
     )
