@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import (
@@ -273,3 +274,9 @@ def test_empty_tables(docs, spark):
         toxicity.train(none, none.withColumn("toxic", toxicity.F.lit(1)), toxicity.F.lit(True)).score(none),
     ):
         assert result.collect() == []
+
+
+def test_links_with_escaped_ampersands_lead_to_their_page(spark):
+    link = '<link rel="canonical" href="http://three.example/p?a=1&amp;b=2&#38;c=3">'
+    row = spark.createDataFrame([(link,)], "html string").select(url_rules.declared_target(F.col("html"))).first()
+    assert row[0] == "http://three.example/p?a=1&b=2&c=3"

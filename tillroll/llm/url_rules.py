@@ -56,20 +56,25 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/$", ""), query))
 
 
+def _written_out(link: Column) -> Column:
+    """An attribute's link with its ``&`` no longer escaped; null if empty."""
+    return F.nullif(F.regexp_replace(link, r"(?i)&(?:amp|#0*38|#x0*26);", "&"), F.lit(""))
+
+
 def declared_target(html: Column) -> Column:
     """The link that a page names as canonical, or else redirects to; null if none."""
     canonical = F.regexp_extract(html, r"""(?i)(<link\b[^>]*\brel=["']?canonical\b[^>]*>)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)(<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>)""", 1)
     return F.coalesce(
-        F.nullif(F.regexp_extract(canonical, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1), F.lit("")),
-        F.nullif(F.regexp_extract(refresh, r"""(?i)\burl=["']?([^"'\s>]+)""", 1), F.lit("")),
+        _written_out(F.regexp_extract(canonical, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)),
+        _written_out(F.regexp_extract(refresh, r"""(?i)\burl=["']?([^"'\s>]+)""", 1)),
     )
 
 
 def declared_base(html: Column) -> Column:
     """The address that a page's relative links start from, if it names one."""
     base = F.regexp_extract(html, r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)""", 1)
-    return F.nullif(base, F.lit(""))
+    return _written_out(base)
 
 
 def _without_dots(path: Column) -> Column:
