@@ -9,6 +9,8 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -280,3 +282,20 @@ def test_links_with_escaped_ampersands_lead_to_their_page(spark):
     link = '<link rel="canonical" href="http://three.example/p?a=1&amp;b=2&#38;c=3">'
     row = spark.createDataFrame([(link,)], "html string").select(url_rules.declared_target(F.col("html"))).first()
     assert row[0] == "http://three.example/p?a=1&b=2&c=3"
+
+
+def test_token_digests_and_checksums_equal_those_of_the_library(docs):
+    library = Tokenizer.from_file(TOKENIZER)
+
+    def digests(text):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
+
+    found = bpe.digest_tokens(docs.select("doc_id", "text"), TOKENIZER).collect()
+    assert Counter(map(tuple, found)) == Counter((r.doc_id, *digests(r.text)) for r in docs.collect())
+    place = ["doc_id", "start", "sequence_id", "offset"]
+    # Both are packed from one partition, so that pieces lie in the same places.
+    full, short = (packing.pack_documents(docs.coalesce(1), TOKENIZER, 1, 64, checksums=c) for c in (False, True))
+    expected = Counter((*[p[c] for c in place], crc32(np.array(p.ids, "<u4").tobytes())) for p in full.collect())
+    assert Counter(map(tuple, short.select(*place, "ids_crc32").collect())) == expected

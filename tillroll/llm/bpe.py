@@ -12,22 +12,28 @@ import re
 import sys
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillroll.llm.batches import map_column, texts_of
 
-# Characters in remembered words, above which a worker starts afresh.
+# Chunks of text that a worker remembers, and their characters, before it starts afresh.
+REMEMBERED_CHUNKS = 500_000
 REMEMBERED_CHARACTERS = 1 << 23
-# Chunks of text that are merged together, which bounds the size of the index.
-CHUNKS_AT_ONCE = 1 << 17
+# Words that are merged together and characters of text encoded together, to bound memory.
+WORDS_AT_ONCE = 1 << 17
+CHARACTERS_AT_ONCE = 1 << 23
 END, GONE = -1, -2
 WHITE_SPACE = [chr(i) for i in range(0x3001) if chr(i).isspace() and not 0x1C <= i <= 0x1F]
+SPACE_AFTER_SPACE = re.compile("[" + "".join(map(re.escape, WHITE_SPACE)) + "] ")
 
 
 @lru_cache(maxsize=1)
@@ -82,9 +88,8 @@ class PairIndexCodec:
         self._forget()
 
     def _forget(self) -> None:
-        """Start with no remembered chunks: on their own, and such as follow a space."""
+        """Start with no remembered chunks but the added tokens."""
         self.known = {"": b""} | {mark: np.int32(i).tobytes() for mark, i in self.added.items()}
-        self.spaced: dict[str, bytes] = {}
         self.known_characters = 0
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -138,12 +143,9 @@ class PairIndexCodec:
                 self._ranks(ids[changed], np.concatenate([ids[at], ids[following]])), changed
             )
 
-    def _learn(self, chunks: list[str]) -> list[bytes]:
-        """The ids of many chunks of text, encoded together."""
-        split = word_pattern().findall
-        # Letters alone are one word, with or without a space before them.
-        words = [[c] if c.isalpha() or c[0] == " " and c[1:].isalpha() else split(c) for c in chunks]
-        encoded = [w.encode("utf-8", "surrogatepass") for w in chain.from_iterable(words)]
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """The ids of many words, merged together."""
+        encoded = [w.encode("utf-8", "surrogatepass") for w in words]
         # One END before each word keeps pairs from reaching over it.
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
         starts = np.cumsum(sizes) - sizes
@@ -152,56 +154,77 @@ class PairIndexCodec:
         inside[starts] = inside[-1] = False
         ids[inside] = self.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
         self._merge(ids)
-        first = starts[np.cumsum([0] + [len(w) for w in words[:-1]])]
         tokens = ids >= 0
-        ends = (4 * np.append(np.cumsum(tokens)[first], tokens.sum())).tolist()
+        ends = (4 * np.append(np.cumsum(tokens)[starts], tokens.sum())).tolist()
         flat = ids[tokens].tobytes()
         return [flat[start:end] for start, end in zip(ends, ends[1:])]
 
-    def _chunks(self, text: str) -> tuple[list[str], list[str]]:
-        """Cut a text where no word can reach over the cut: chunks, then those after a space."""
+    def _ids_of(self, chunks: list[str]) -> list[bytes]:
+        """The ids of chunks that no word reaches over."""
+        if len(self.known) > REMEMBERED_CHUNKS or self.known_characters > REMEMBERED_CHARACTERS:
+            self._forget()
+        known, split = self.known, word_pattern().findall
+        new = [c for c in chunks if c not in known]
+        # Letters alone are one word, with or without a space before them.
+        compound = [c for c in new if not (c.isalpha() or c[0] == " " and c[1:].isalpha())]
+        words, sizes = set(new).difference(compound), []
+        parts: list[str] = []
+        for chunk in compound:
+            found = split(chunk)
+            parts += found
+            sizes.append(len(found))
+        words = list(words.union(parts).difference(known))
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            known.update(zip(some, self._learn(some)))
+        ids = map(known.__getitem__, parts)
+        known.update(zip(compound, [b"".join(islice(ids, n)) for n in sizes]))
+        self.known_characters += sum(map(len, new))
+        return [known[c] for c in chunks]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The words of a text that cannot be cut at every space, else None."""
         if self.marks is not None and any(mark in text for mark in self.added):
             parts = self.marks.split(text)
-            return [w for p in parts for w in ([p] if p in self.added else word_pattern().findall(p))], []
-        if any(space + " " in text for space in WHITE_SPACE):
-            return word_pattern().findall(text), []
-        first, *others = text.split(" ")
-        return [first], others
+            return [w for p in parts for w in ([p] if p in self.added else word_pattern().findall(p))]
+        return word_pattern().findall(text) if SPACE_AFTER_SPACE.search(text) else None
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        words = [self._words(text) for text in texts]
+        cut = pc.split_pattern(pa.array([t for t, w in zip(texts, words) if w is None], pa.string()), " ")
+        coded = cut.values.dictionary_encode()
+        chunks, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        bounds = cut.offsets.to_numpy()
+        # All chunks but the first of a text have a space before them.
+        first = [chunks[code] for code in codes[bounds[:-1]].tolist()]
+        codes[bounds[:-1]] = np.arange(len(first)) + len(chunks)
+        whole = list(set(chain.from_iterable(w for w in words if w is not None)))
+        ids = self._ids_of([" " + c for c in chunks] + first + whole)
+        by_word = dict(zip(whole, ids[len(ids) - len(whole):]))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        ends = np.append(0, np.cumsum(lengths))
+        places = np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
+        flat = np.frombuffer(b"".join(ids), np.int32)[places]
+        cuts = ends[bounds].tolist()
+        plain = iter([flat[start:end] for start, end in zip(cuts, cuts[1:])])
+        return [
+            next(plain) if w is None else np.frombuffer(b"".join(map(by_word.__getitem__, w)), np.int32)
+            for w in words
+        ]
+
+    def encode_each(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The token ids of each text, holding those of a few texts at a time."""
+        start = characters = 0
+        for end, text in enumerate(texts, 1):
+            characters += len(text)
+            if characters > CHARACTERS_AT_ONCE or end == len(texts):
+                yield from self._encode(texts[start:end])
+                start, characters = end, 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if self.known_characters > REMEMBERED_CHARACTERS:
-            self._forget()
-        # Texts are cut twice, since all their chunks at once would take far more memory.
-        first_chunks: set[str] = set()
-        other_chunks: set[str] = set()
-        common: set[str] = set()
-        for first, others in map(self._chunks, texts):
-            first_chunks.update(first)
-            common.update(other_chunks.intersection(others))
-            other_chunks.update(others)
-        new, spaced = list(first_chunks.difference(self.known)), list(other_chunks.difference(self.spaced))
-        if new or spaced:
-            chunks = new + [" " + part for part in spaced]
-            learned = []
-            for start in range(0, len(chunks), CHUNKS_AT_ONCE):
-                learned += self._learn(chunks[start : start + CHUNKS_AT_ONCE])
-            self.known.update(zip(new, learned))
-            self.spaced.update(zip(spaced, learned[len(new):]))
-        known, after_space = self.known.__getitem__, self.spaced.__getitem__
-        encoded = [
-            np.frombuffer(b"".join(chain(map(known, first), map(after_space, others))), np.int32)
-            for first, others in map(self._chunks, texts)
-        ]
-        # Only what several texts hold is worth remembering.
-        for chunk in spaced:
-            if chunk in common:
-                self.known_characters += len(chunk)
-            else:
-                del self.spaced[chunk]
-        for chunk in new:
-            del self.known[chunk]
-        return encoded
+        return list(self.encode_each(texts))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that a list of token ids stands for."""
@@ -260,3 +283,29 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") ->
         return run
 
     return map_column(encoded, ids_col, prepare, "text string")
+
+
+def digest_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """Replace the text column by digests that tell whether two tokenizations agree.
+
+    ``n_tokens`` counts the ids, ``ids_sha256`` is over the decimal ids joined by commas, and
+    ``decoded_sha256`` over the text decoded from them. Texts are encoded, decoded and hashed
+    in one place, so neither ids nor decoded texts leave the worker. Null and empty texts have
+    no ids. All other columns pass through; repeated rows stay.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
+
+    def prepare():
+        coder = codec(shared.value)
+
+        def run(column):
+            counts, of_ids, of_text = [], [], []
+            for found in coder.encode_each(texts_of(column)):
+                ids = found.tolist()
+                counts.append(len(ids))
+                of_ids.append(sha256(",".join(map(str, ids)).encode()).hexdigest())
+                of_text.append(sha256(coder.decode(ids).decode("utf-8", "replace").encode()).hexdigest())
+            return [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
+        return run
+
+    return map_column(docs, text_col, prepare, "n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -8,13 +8,9 @@ otherwise have to move them again.
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.llm import (
     article, bpe, credentials, exact_copies, jaccard, lexical, merkle, packing, quality, repeats, toxicity, url_rules,
@@ -51,13 +47,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, tokenizer_file()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids",
-    )
-    return bpe.decode_ids(encoded, tokenizer_file()).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    return bpe.digest_tokens(docs, tokenizer_file())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,28 +94,11 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return article.extract_articles(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def with_ids_crc32(pieces: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``, over the ids as little-endian 32-bit numbers."""
-    kept = [name for name in pieces.columns if name != "ids"]
-    schema = StructType(pieces.select(*kept).schema.fields).add("ids_crc32", "long")
-
-    def run(batches):
-        for batch in batches:
-            lists = batch.column(len(kept))
-            ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                batch.columns[:-1] + [pa.array(np.array(sums, np.int64))], schema.names
-            )
-
-    return pieces.select(*kept, "ids").mapInArrow(run, schema)
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     docs = _table(spark, data_dir, "documents")
-    pieces = packing.pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return with_ids_crc32(pieces).select(
+    pieces = packing.pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS, checksums=True)
+    return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ def plan_sequences(lengths: list[int], capacity: int, quadratic: float) -> list[
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048,
-    quadratic: float = 1 / 4096, id_col: str = "doc_id", text_col: str = "text",
+    quadratic: float = 1 / 4096, id_col: str = "doc_id", text_col: str = "text", checksums: bool = False,
 ) -> DataFrame:
     """Tokenize documents and cut them into pieces of full training sequences.
 
@@ -70,7 +71,8 @@ def pack_documents(
     ``ids``, ``doc_tokens`` (of the whole document with its closing ``end_id``),
     ``sequence_id`` and ``offset`` in the sequence. A sequence holds ``capacity`` tokens
     or a smaller power of two. A null or empty text is the ``end_id`` alone. Repeated
-    rows are packed each for itself. Other columns are ignored.
+    rows are packed each for itself. Other columns are ignored. With ``checksums`` there is
+    ``ids_crc32`` in place of ``ids``, over them as little-endian 32-bit numbers.
 
     Tasks pack what they read, a few batches at a time: no token is
     shuffled, and no task depends on how documents are spread.
@@ -82,7 +84,8 @@ def pack_documents(
     schema = StructType(
         [StructField(id_col, slim.schema[0].dataType)]
         + [StructField(name, LongType()) for name in ("start", "length", "doc_tokens", "sequence_id", "offset")]
-    ).add("ids", ArrayType(IntegerType()))
+    )
+    schema = schema.add("ids_crc32", LongType()) if checksums else schema.add("ids", ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, next_id = codec(shared.value), TaskContext.get().partitionId() << 40
@@ -93,13 +96,16 @@ def pack_documents(
             document, start, length, sequence = np.array(plan, np.int64).reshape(-1, 4).T
             ends = np.r_[0, np.cumsum(length)]
             first = np.searchsorted(sequence, sequence)
-            tokens = np.concatenate([found[d][s : s + n] for d, s, n, _ in plan])
+            pieces = [found[d][s : s + n] for d, s, n, _ in plan]
+            if checksums:
+                ids = pa.array([crc32(piece.astype("<u4", copy=False)) for piece in pieces], pa.int64())
+            else:
+                ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(pieces)))
             columns = [
                 pa.concat_arrays(keys).take(pa.array(document)),
                 pa.array(start), pa.array(length),
                 pa.array(np.array([len(t) for t in found], np.int64)[document]),
-                pa.array(sequence + next_id), pa.array(ends[:-1] - ends[first]),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens)),
+                pa.array(sequence + next_id), pa.array(ends[:-1] - ends[first]), ids,
             ]
             next_id += int(sequence[-1]) + 1
             return pa.RecordBatch.from_arrays(columns, schema.names)
