@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from tillroll.llm.batches import map_column, texts_of
 
 # Chunks of text that a worker remembers, and their characters, before it starts afresh.
-REMEMBERED_CHUNKS = 500_000
-REMEMBERED_CHARACTERS = 1 << 23
+REMEMBERED_CHUNKS = 1_500_000
+REMEMBERED_CHARACTERS = 1 << 25
 # Words that are merged together and characters of text encoded together, to bound memory.
 WORDS_AT_ONCE = 1 << 17
 CHARACTERS_AT_ONCE = 1 << 23
@@ -193,7 +193,7 @@ class PairIndexCodec:
         words = [self._words(text) for text in texts]
         cut = pc.split_pattern(pa.array([t for t, w in zip(texts, words) if w is None], pa.string()), " ")
         coded = cut.values.dictionary_encode()
-        chunks, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        chunks, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
         bounds = cut.offsets.to_numpy()
         # All chunks but the first of a text have a space before them.
         first = [chunks[code] for code in codes[bounds[:-1]].tolist()]
@@ -201,12 +201,10 @@ class PairIndexCodec:
         whole = list(set(chain.from_iterable(w for w in words if w is not None)))
         ids = self._ids_of([" " + c for c in chunks] + first + whole)
         by_word = dict(zip(whole, ids[len(ids) - len(whole):]))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
-        ends = np.append(0, np.cumsum(lengths))
-        places = np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
-        flat = np.frombuffer(b"".join(ids), np.int32)[places]
-        cuts = ends[bounds].tolist()
+        taken = pa.array(ids, pa.binary()).take(pa.array(codes))
+        _, ends, data = taken.buffers()
+        flat = np.frombuffer(data or b"", np.int32)
+        cuts = (np.frombuffer(ends, np.int32)[bounds] // 4).tolist()
         plain = iter([flat[start:end] for start, end in zip(cuts, cuts[1:])])
         return [
             next(plain) if w is None else np.frombuffer(b"".join(map(by_word.__getitem__, w)), np.int32)
