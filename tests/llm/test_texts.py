@@ -121,6 +121,19 @@ def test_suffix_array_equals_sorting():
         assert suffixes.suffix_array(np.array(text), 10).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_only_windows_that_may_repeat_are_sorted(monkeypatch):
+    rng, sorted_bytes, sort = random.Random(8), [], repeats._sorted_repeats
+    monkeypatch.setattr(repeats, "_sorted_repeats", lambda p, n: sorted_bytes.append(sum(map(len, p))) or sort(p, n))
+    shared = rng.randbytes(150)
+    pieces = [rng.randbytes(400) + shared + rng.randbytes(rng.randrange(300)) for _ in range(20)] + [shared[:120], b"a" * 130]
+    seen: set[bytes] = set()
+    for piece, flags in zip(pieces, repeats.repeated_windows(pieces, 100)):
+        for start, again in enumerate(flags):
+            assert again == (piece[start : start + 100] in seen)
+            seen.add(piece[start : start + 100])
+    assert 0 < sum(sorted_bytes) < sum(map(len, pieces)) // 10
+
+
 @pytest.mark.parametrize("crowd", [0, 5_000])
 def test_repeats_equal_brute_force(docs, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)

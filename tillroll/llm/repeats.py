@@ -36,17 +36,22 @@ HASHED_ROWS = 100_000
 SHARD_BYTES = 1 << 21
 
 
+def string_hashes(data: bytes, size: int) -> np.ndarray:
+    """Hashes of the strings of ``size`` bytes, a power of two from 8, that start at each position."""
+    words = byte_words(data)
+    multiplier, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
+    found, reach = (words ^ (words >> shift)) * multiplier, 8
+    while reach < size:
+        found = found[:-reach] + (found[reach:] ^ (found[reach:] >> shift)) * multiplier
+        found, reach = (found ^ (found >> shift)) * multiplier, 2 * reach
+    return found
+
+
 def window_pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbouring windows whose smallest hash lies in one place: first window, number, hash."""
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    words = byte_words(data)
-    multiplier, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
-    words = (words ^ (words >> shift)) * multiplier
-    grams, size = words, 8
-    while size < GRAM:
-        grams = grams[:-size] + (grams[size:] ^ (grams[size:] >> shift)) * multiplier
-        grams, size = (grams ^ (grams >> shift)) * multiplier, 2 * size
+    grams = string_hashes(data, GRAM)
     # The low bits tell equal hashes apart by their place, so that the leftmost one wins.
     width, reach = length - GRAM + 1, 1
     low = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -57,8 +62,49 @@ def window_pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return first, np.diff(np.append(first, len(low))), grams[(low[first] & PLACE).astype(np.int64)]
 
 
+def _likely_shared(pieces: list[bytes], length: int) -> list[np.ndarray]:
+    """For each piece, which of its windows have a hash that another window has too."""
+    counts = np.array([len(p) - length + 1 for p in pieces], np.int64)
+    starts = np.cumsum(counts + length - 1) - counts - length + 1
+    data = b"".join(pieces)
+    # Two strings that overlap cover a window.
+    part = 1 << (length.bit_length() - 1)
+    hashes = string_hashes(data, part)
+    ends = np.cumsum(counts)
+    at = np.arange(int(ends[-1])) + np.repeat(starts - ends + counts, counts)
+    own = hashes[at] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[at + length - part]
+    order = np.argsort(own)
+    equal = own[order[1:]] == own[order[:-1]]
+    shared = np.zeros(len(own), bool)
+    shared[order[1:][equal]] = shared[order[:-1][equal]] = True
+    return np.split(shared, ends[:-1])
+
+
 def repeated_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """For each piece, which of its windows also start earlier in these pieces."""
+    """For each piece, which of its windows also start earlier in these pieces.
+
+    Sorting suffixes takes most of the time, so it is left to rows of windows whose hash occurs
+    twice, and to the first of equal rows.
+    """
+    flags = [np.zeros(len(p) - length + 1, bool) for p in pieces]
+    rows = [
+        (piece, first, count)
+        for piece, shared in enumerate(_likely_shared(pieces, length))
+        if shared.any()
+        for first, count in zip(*(a.tolist() for a in _rows_of(shared)))
+    ]
+    if rows:
+        texts: dict[bytes, tuple[int, int, int]] = {}
+        for piece, first, count in rows:
+            flags[piece][first : first + count] = True
+            texts.setdefault(pieces[piece][first : first + count + length - 1], (piece, first, count))
+        for (piece, first, count), again in zip(texts.values(), _sorted_repeats(list(texts), length)):
+            flags[piece][first : first + count] = again
+    return flags
+
+
+def _sorted_repeats(pieces: list[bytes], length: int) -> list[np.ndarray]:
+    """``repeated_windows`` by a suffix array over all the pieces."""
     sizes = np.array([len(p) for p in pieces], np.int64)
     starts = np.cumsum(sizes + 1) - sizes - 1
     # Symbol 1 closes a piece and 0 the whole text, so bytes are moved up by two.
