@@ -8,6 +8,8 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import jaccard, lexical, merkle
@@ -116,6 +118,15 @@ def _tree(nodes):
     return nodes[0], paths
 
 
+def test_slices_of_postings_hold_few_documents(spark, monkeypatch):
+    monkeypatch.setattr(lexical, "DOCUMENTS_PER_SLICE", 7, raising=False)
+    docs = spark.createDataFrame([(i, f"one two w{i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    postings = lexical._postings(docs, "doc_id", "text", np.ones(lexical.FILTER_PLACES, bool)).collect()
+    held = [row.docs for row in postings if row.term is None]
+    assert sorted(i for ids in held for i in ids) == list(range(40)) and max(map(len, held)) == 7
+    assert sum(len(row.places) for row in postings if row.term is not None) == 120
+
+
 @pytest.mark.parametrize("copies", [1, 9])
 def test_manifest_matches_trees_built_whole(spark, rows, copies):
     # Nine times the rows make trees of several blocks.

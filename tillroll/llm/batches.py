@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Rows that a worker turns into Python objects at once.
+ROWS_AT_ONCE = 1024
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``.
+
+    What a function makes of a batch often takes several times the batch's own memory. Small
+    ones keep that low, however many rows Spark hands over together.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def texts_of(column: pa.Array) -> list[str]:
     """An Arrow column of strings as a list; null is read as empty."""
     return [text or "" for text in column.to_pylist()]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.batches import texts_of
+from tillroll.llm.batches import small_batches, texts_of
 from tillroll.session import new_run_dir
 
 # Owners by the share of documents that hold a term: the first has all terms up to one in a
@@ -30,6 +30,8 @@ OWNERS = (0.001, 0.02, 1.0)
 # Places in the filter that tells which terms occur in items. Its size is fixed.
 FILTER_PLACES = 1 << 20
 ITEMS_AT_ONCE = 512
+# A task holds the postings of one slice, and later the scores that its documents have for a block of items.
+DOCUMENTS_PER_SLICE = 2048
 # Terms of which a task remembers whether items have them.
 KNOWN_TERMS = 1 << 17
 
@@ -85,7 +87,7 @@ def _term_filter(terms: DataFrame) -> np.ndarray:
 def _postings(docs: DataFrame, id_col: str, text_col: str, wanted: np.ndarray) -> DataFrame:
     """The documents in slices, and for each slice where the wanted terms occur.
 
-    A slice is one batch of documents, ascending by id. It has a row without ``term``,
+    A slice is a small batch of documents, ascending by id. It has a row without ``term``,
     whose ``docs`` are the ids and ``sizes`` the numbers of terms. For each term it has a row with
     the ``places`` of its documents in the slice, its ``times`` in each, and their ``sizes``.
     """
@@ -99,7 +101,7 @@ def _postings(docs: DataFrame, id_col: str, text_col: str, wanted: np.ndarray) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(packed).astype(bool)
         known: dict[bytes, bool] = {}
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(small_batches(batches, DOCUMENTS_PER_SLICE)):
             batch = batch.sort_by("id")
             found: dict[bytes, tuple[array, array, array]] = defaultdict(lambda: (array("i"), array("i"), array("q")))
             sizes = array("q")
@@ -115,7 +117,7 @@ def _postings(docs: DataFrame, id_col: str, text_col: str, wanted: np.ndarray) -
                     if use:
                         for values, value in zip(found[term], (place, times, len(terms))):
                             values.append(value)
-            part, rows = batch.column(0)[0].as_py() if len(batch) else 0, len(found)
+            part, rows = batch.column(0)[0].as_py(), len(found)
             places, times, lengths = zip(*found.values()) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([
                 pa.array([part] * (rows + 1), pa.int32()), pa.array([number] * (rows + 1), pa.int32()),
