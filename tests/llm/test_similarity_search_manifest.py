@@ -127,6 +127,16 @@ def test_slices_of_postings_hold_few_documents(spark, monkeypatch):
     assert sum(len(row.places) for row in postings if row.term is not None) == 120
 
 
+def test_texts_are_read_in_small_batches(spark):
+    def sizes(batches):
+        for ids, texts in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(texts)])], ["n"])
+
+    docs = spark.range(3000).selectExpr("id", "cast(id as string) AS text").coalesce(1)
+    found = [row.n for row in jaccard._map_texts(docs, sizes, "n long").collect()]
+    assert sum(found) == 3000 and max(found) <= 1024
+
+
 @pytest.mark.parametrize("copies", [1, 9])
 def test_manifest_matches_trees_built_whole(spark, rows, copies):
     # Nine times the rows make trees of several blocks.

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import texts_of
+from tillroll.llm.batches import small_batches, texts_of
 from tillroll.llm.components import connected_components
 from tillroll.session import new_run_dir
 
@@ -35,7 +35,8 @@ COUNTERS_PER_ROW = 1 << 10
 # n-grams several groups share.
 FILTER_PLACES = 1 << 23
 MEETING_PLACES = 1 << 27
-KNOWN_WORDS = 1 << 20
+# Hashes of words that a worker remembers before it starts afresh.
+KNOWN_WORDS = 1 << 17
 # Sets that one task compares with the same other at a time.
 SETS_AT_ONCE = 100
 
@@ -73,7 +74,7 @@ def _map_texts(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Run ``function`` over batches of (id, text): it gets an array of ids and a list of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function((batch.column(0), texts_of(batch.column(1))) for batch in batches)
+        yield from function((batch.column(0), texts_of(batch.column(1))) for batch in small_batches(batches))
 
     return df.mapInArrow(run, schema)
 
@@ -190,7 +191,7 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, has = WordHashes(), needed.load()
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.array(has(batch.column(0).to_numpy(zero_copy_only=False))))
             grams = [gram_hashes(text, words, known).tobytes() for text in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["id", "grams"])
