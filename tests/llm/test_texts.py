@@ -267,6 +267,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((scores[i] >= 0.5) == bool(label) for i, _, label in rows[300:]) and 0 <= scores[400] < 0.5
 
 
+def test_texts_without_a_label_stay_out_of_the_join(spark, tmp_path):
+    docs = spark.range(5000).selectExpr("id", "cast(id as string) AS text")
+    marked = spark.range(0, 5000, 50).selectExpr("cast(id as int) AS id", "cast(id % 2 as int) AS label")
+    labelled = toxicity._add_labels(docs, marked, str(tmp_path / "filter"))
+    assert sorted(map(tuple, labelled.collect())) == [(i, str(i), 0) for i in range(0, 5000, 50)]
+    left = toxicity.may_have(
+        docs.withColumn("key", F.xxhash64("id")), "key", spark.read.parquet(str(tmp_path / "filter")), "flag"
+    ).where("flag")
+    assert 100 <= left.count() < 110
+
+
 def test_toxic_words_are_ranked_by_cover_and_count_texts_once(spark, monkeypatch):
     rng = random.Random(6)
     words = ["".join(rng.choices("aeioubcdt", k=5)) for _ in range(80)]

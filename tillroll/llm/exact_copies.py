@@ -18,22 +18,26 @@ def squeezed(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
-def _repeated(rows: DataFrame, key: str, path: str) -> DataFrame:
-    """Write down a filter of fixed size over the values of ``key`` that several rows have."""
-    bit = F.pmod(F.col(key), F.lit(FILTER_BITS))
-    repeated = rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(bit.alias("bit"))
-    repeated.groupBy(F.shiftright("bit", 6).alias("word")).agg(
+def write_filter(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Write down a filter of fixed size over the values of ``key``, which are whole numbers."""
+    bits = rows.select(F.pmod(F.col(key), F.lit(FILTER_BITS)).alias("bit"))
+    bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")
     ).write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
-def _may_repeat(rows: DataFrame, key: str, repeated: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: false only if no other row has this value of ``key``."""
+def _repeated(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Write down a filter over the values of ``key`` that several rows have."""
+    return write_filter(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), key, path)
+
+
+def may_have(rows: DataFrame, key: str, held: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: false only if the filter ``held`` was made without this value of ``key``."""
     word, bits = free_name(rows, "_word"), free_name(rows, "_bits")
     bit = F.pmod(F.col(key), F.lit(FILTER_BITS))
     joined = rows.withColumn(word, F.shiftright(bit, 6)).join(
-        F.broadcast(repeated.toDF(word, bits)), word, "left"
+        F.broadcast(held.toDF(word, bits)), word, "left"
     )
     hit = F.coalesce(F.getbit(F.col(bits), bit.bitwiseAND(F.lit(63)).cast("int")), F.lit(0)) == 1
     return joined.withColumn(flag, hit).drop(word, bits)
@@ -51,9 +55,9 @@ def _with_full_hash(docs: DataFrame, text_col: str, folder: str, full: str, head
     sized = docs.withColumn(plain, squeezed(F.col(f"`{text_col}`"))).withColumn(size, F.xxhash64(F.length(plain)))
     first = F.xxhash64(F.length(plain), F.substring(plain, 1, PREFIX_CHARS))
     lengths = _repeated(sized.select(size), size, f"{folder}/lengths")
-    same_length = _may_repeat(sized.select(size, plain), size, lengths, flag).where(flag)
+    same_length = may_have(sized.select(size, plain), size, lengths, flag).where(flag)
     heads = _repeated(same_length.select(first.alias(head)), head, f"{folder}/heads")
-    found = _may_repeat(sized.withColumn(head, first), head, heads, flag)
+    found = may_have(sized.withColumn(head, first), head, heads, flag)
     return found.withColumn(full, F.when(F.col(flag), F.sha2(plain, 256))).drop(plain, size, flag)
 
 

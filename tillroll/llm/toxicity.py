@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_column, texts_of
+from tillroll.llm.exact_copies import may_have, write_filter
 from tillroll.session import new_run_dir
 
 # Words that address the reader, in English, German, French and Spanish.
@@ -172,6 +173,19 @@ def _raw_scores(trees: GBTClassificationModel, features: DataFrame) -> DataFrame
                          vector_to_array("probability")[1].alias("raw"))
 
 
+def _add_labels(docs: DataFrame, marked: DataFrame, path: str) -> DataFrame:
+    """Join documents (``id``, ``text``) with their labels (``id``, ``label``).
+
+    A filter of fixed size, written to ``path``, drops nearly all documents without a label
+    beforehand, so that the join does not shuffle their texts.
+    """
+    # Equal numbers of different types have different hashes.
+    kind = docs.select("id").union(marked.select("id")).schema["id"].dataType
+    key = F.xxhash64(F.col("id").cast(kind))
+    held = write_filter(marked.select(key.alias("key")), "key", path)
+    return may_have(docs.withColumn("key", key), "key", held, "flag").where("flag").drop("key", "flag").join(marked, "id")
+
+
 def train(
     docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id",
     text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED,
@@ -192,9 +206,9 @@ def train(
     total = marked.count()
     share = min(1.0, max_labelled / max(total, 1))
     slot = F.pmod(F.xxhash64(F.col("id"), F.lit("part")), F.lit(1_000_000))
+    slim = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     (
-        docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-        .join(marked, "id")
+        _add_labels(slim, marked, f"{folder}/filter")
         .withColumn("chosen", slot < int(share * 1_000_000))
         .withColumn("text_hash", F.xxhash64("text"))
         .withColumn("tenth", F.pmod(F.xxhash64(F.col("text_hash"), F.lit("tenth")), F.lit(10)))
