@@ -63,6 +63,28 @@ def test_packing_places_every_token_once(docs):
     assert all(n <= 64 and n & (n - 1) == 0 for n in sizes.values())
 
 
+def test_words_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_CHUNKS", 50)
+    coder, library, learned = bpe.PairIndexCodec(bpe.read_definition(TOKENIZER)), Tokenizer.from_file(TOKENIZER), []
+    learn = coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda words: learned.extend(words) or learn(words))
+    for i in range(30):
+        text = "often it's-used " + " ".join(f"word{i}x{j}" for j in range(20))
+        assert coder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert learned.count("often") == 1 and len(coder.known) + len(coder.older) < 400
+
+
+def test_few_documents_are_tokenized_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TOKENS_AT_ONCE", 1)
+    monkeypatch.setattr(packing, "DOCUMENTS_AT_ONCE", 10, raising=False)
+    docs = spark.createDataFrame([(i, "a b") for i in range(40)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(docs, TOKENIZER, 1, 1024).collect()
+    together = {}
+    for p in pieces:
+        together.setdefault(p.sequence_id, set()).add(p.doc_id)
+    assert {p.doc_id for p in pieces} == set(range(40)) and max(map(len, together.values())) <= 10
+
+
 def test_dropping_copies_leaves_columns_named_like_its_marks(spark):
     rows = [(1, "a b", "mine", "g1"), (2, "ab", "mine", "g2"), (3, "c", None, "g3")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, group_size string")

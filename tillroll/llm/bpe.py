@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 
 from tillroll.llm.batches import map_column, texts_of
 
-# Chunks of text that a worker remembers, and their characters, before it starts afresh.
-REMEMBERED_CHUNKS = 1_500_000
-REMEMBERED_CHARACTERS = 1 << 25
+# Chunks of text that a worker remembers, and their characters, before it forgets those not seen lately.
+REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHARACTERS = 1 << 23
 # Words that are merged together and characters of text encoded together, to bound memory.
 WORDS_AT_ONCE = 1 << 17
 CHARACTERS_AT_ONCE = 1 << 23
@@ -85,10 +85,12 @@ class PairIndexCodec:
         self.keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
         marks = sorted(self.added, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, marks)) + ")") if marks else None
+        self.known: dict[str, bytes] = {}
         self._forget()
 
     def _forget(self) -> None:
-        """Start with no remembered chunks but the added tokens."""
+        """Set the remembered chunks aside, and drop those that were set aside before."""
+        self.older = self.known
         self.known = {"": b""} | {mark: np.int32(i).tobytes() for mark, i in self.added.items()}
         self.known_characters = 0
 
@@ -159,11 +161,17 @@ class PairIndexCodec:
         flat = ids[tokens].tobytes()
         return [flat[start:end] for start, end in zip(ends, ends[1:])]
 
+    def _recall(self, chunks: Iterable[str]) -> None:
+        """Remember again those of the chunks that were set aside."""
+        older = self.older
+        self.known.update([(c, older[c]) for c in chunks if c in older])
+
     def _ids_of(self, chunks: list[str]) -> list[bytes]:
         """The ids of chunks that no word reaches over."""
         if len(self.known) > REMEMBERED_CHUNKS or self.known_characters > REMEMBERED_CHARACTERS:
             self._forget()
         known, split = self.known, word_pattern().findall
+        self._recall([c for c in chunks if c not in known])
         new = [c for c in chunks if c not in known]
         # Letters alone are one word, with or without a space before them.
         compound = [c for c in new if not (c.isalpha() or c[0] == " " and c[1:].isalpha())]
@@ -173,7 +181,9 @@ class PairIndexCodec:
             found = split(chunk)
             parts += found
             sizes.append(len(found))
-        words = list(words.union(parts).difference(known))
+        words = words.union(parts).difference(known)
+        self._recall(words)
+        words = list(words.difference(known))
         for start in range(0, len(words), WORDS_AT_ONCE):
             some = words[start : start + WORDS_AT_ONCE]
             known.update(zip(some, self._learn(some)))

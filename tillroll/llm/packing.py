@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tillroll.llm.batches import texts_of
+from tillroll.llm.batches import small_batches, texts_of
 from tillroll.llm.bpe import codec, read_definition
 
 # Tokens that a task gathers at least before it packs them.
 TOKENS_AT_ONCE = 1 << 21
+# Documents that a task tokenizes together. Fewer take less memory, more share the look-up of their words.
+DOCUMENTS_AT_ONCE = 2048
 
 
 def plan_sequences(lengths: list[int], capacity: int, quadratic: float) -> list[tuple[int, int, int, int]]:
@@ -111,7 +113,7 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(columns, schema.names)
 
         keys, found, size = [], [], 0
-        for batch in batches:
+        for batch in small_batches(batches, DOCUMENTS_AT_ONCE):
             keys.append(batch.column(0))
             encoded = [np.append(ids, np.int32(end_id)) for ids in coder.encode(texts_of(batch.column(1)))]
             found += encoded
