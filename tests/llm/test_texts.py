@@ -74,6 +74,19 @@ def test_words_in_use_stay_remembered(monkeypatch):
     assert learned.count("often") == 1 and len(coder.known) + len(coder.older) < 400
 
 
+def test_only_rare_characters_need_the_slow_word_pattern(monkeypatch):
+    used, whole = [], bpe.word_pattern()
+    patterns = bpe.word_pattern
+    monkeypatch.setattr(bpe, "word_pattern", lambda *last: used.append(last) or patterns(*last))
+    coder, library = bpe.PairIndexCodec(bpe.read_definition(TOKENIZER)), Tokenizer.from_file(TOKENIZER)
+    common, rare = "It's 12x, Grüße\u3000 (漢字)!\uffff  end", "a, \U0001d518b\U0001f600 \U0001d7d9c!"
+    for text, last in ((common, {(0xFFFF,)}), (rare, {(0xFFFF,), (0x10FFFF,)})):
+        used.clear()
+        assert coder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert set(used) == last
+        assert bpe.split_words(text) == whole.findall(text)
+
+
 def test_few_documents_are_tokenized_together(spark, monkeypatch):
     monkeypatch.setattr(packing, "TOKENS_AT_ONCE", 1)
     monkeypatch.setattr(packing, "DOCUMENTS_AT_ONCE", 10, raising=False)

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from tillroll.llm.batches import map_column, texts_of
 
 # Chunks of text that a worker remembers, and their characters, before it forgets those not seen lately.
-REMEMBERED_CHUNKS = 200_000
-REMEMBERED_CHARACTERS = 1 << 23
+REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHARACTERS = 3 << 22
 # Words that are merged together and characters of text encoded together, to bound memory.
 WORDS_AT_ONCE = 1 << 17
 CHARACTERS_AT_ONCE = 1 << 23
@@ -36,11 +36,11 @@ WHITE_SPACE = [chr(i) for i in range(0x3001) if chr(i).isspace() and not 0x1C <=
 SPACE_AFTER_SPACE = re.compile("[" + "".join(map(re.escape, WHITE_SPACE)) + "] ")
 
 
-@lru_cache(maxsize=1)
-def word_pattern() -> re.Pattern:
-    """How byte-level vocabularies split a text into words before merging."""
+@lru_cache(maxsize=2)
+def word_pattern(last: int = sys.maxunicode) -> re.Pattern:
+    """How byte-level vocabularies split a text with characters up to ``last`` into words before merging."""
     def characters(category: str) -> str:
-        members = [i for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i))[0] == category]
+        members = [i for i in range(last + 1) if unicodedata.category(chr(i))[0] == category]
         starts = [a for a, b in zip(members, [None, *members]) if b is None or a > b + 1]
         ends = [a for a, b in zip(members, [*members[1:], None]) if b is None or b > a + 1]
         return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
@@ -59,6 +59,11 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text. Without characters above U+FFFF, a pattern that ends there finds them much faster."""
+    return word_pattern(sys.maxunicode if max(text, default="") > "\uffff" else 0xFFFF).findall(text)
+
+
 class PairIndexCodec:
     """Encodes texts to token ids and back, given a tokenizer's JSON definition.
 
@@ -81,7 +86,8 @@ class PairIndexCodec:
         # For each rank the two ids that merge and the id that they become.
         self.merges = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], np.int64)
         keys = self.merges[:, 0] << 32 | self.merges[:, 1]
-        self.key_ranks = np.append(np.argsort(keys, kind="stable"), len(keys))
+        # Ranks take two bytes where they fit, as numpy sorts those several times faster.
+        self.key_ranks = np.append(np.argsort(keys, kind="stable"), len(keys)).astype(np.min_scalar_type(len(keys)))
         self.keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
         marks = sorted(self.added, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, marks)) + ")") if marks else None
@@ -163,22 +169,26 @@ class PairIndexCodec:
 
     def _recall(self, chunks: Iterable[str]) -> None:
         """Remember again those of the chunks that were set aside."""
-        older = self.older
-        self.known.update([(c, older[c]) for c in chunks if c in older])
+        known, recall = self.known, self.older.get
+        for chunk in chunks:
+            ids = recall(chunk)
+            if ids is not None:
+                known[chunk] = ids
 
     def _ids_of(self, chunks: list[str]) -> list[bytes]:
         """The ids of chunks that no word reaches over."""
         if len(self.known) > REMEMBERED_CHUNKS or self.known_characters > REMEMBERED_CHARACTERS:
             self._forget()
-        known, split = self.known, word_pattern().findall
-        self._recall([c for c in chunks if c not in known])
+        known = self.known
         new = [c for c in chunks if c not in known]
+        self._recall(new)
+        new = [c for c in new if c not in known]
         # Letters alone are one word, with or without a space before them.
         compound = [c for c in new if not (c.isalpha() or c[0] == " " and c[1:].isalpha())]
         words, sizes = set(new).difference(compound), []
         parts: list[str] = []
         for chunk in compound:
-            found = split(chunk)
+            found = split_words(chunk)
             parts += found
             sizes.append(len(found))
         words = words.union(parts).difference(known)
@@ -196,8 +206,8 @@ class PairIndexCodec:
         """The words of a text that cannot be cut at every space, else None."""
         if self.marks is not None and any(mark in text for mark in self.added):
             parts = self.marks.split(text)
-            return [w for p in parts for w in ([p] if p in self.added else word_pattern().findall(p))]
-        return word_pattern().findall(text) if SPACE_AFTER_SPACE.search(text) else None
+            return [w for p in parts for w in ([p] if p in self.added else split_words(p))]
+        return split_words(text) if SPACE_AFTER_SPACE.search(text) else None
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self._words(text) for text in texts]
