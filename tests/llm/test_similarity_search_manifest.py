@@ -81,6 +81,28 @@ def test_similar_documents_with_repeated_and_missing_ids(spark):
     )
 
 
+def test_texts_that_only_share_a_few_rare_words_are_not_compared_in_full(spark, monkeypatch):
+    compared, similar = [], jaccard._similar
+    monkeypatch.setattr(jaccard, "_similar", lambda pairs, *rest: compared.extend(pairs.collect()) or similar(pairs, *rest))
+    own = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(3)]
+    # Counted more often than the shared words, so that those come first in the order.
+    fillers = [f"{own[i]} {' '.join(f'f{i}x{k}x{j}' for j in range(300))}" for i in range(2) for k in range(5)]
+    texts = [f"{own[0]} rare words here", f"{own[1]} rare words here", own[2], f"{own[2]} more", *fillers]
+    found = jaccard.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(len(texts))} | {3: 2}
+    assert {frozenset(pair) for pair in compared} == {frozenset((2, 3))}
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 63, 64, 500, 1023, 1024, 3000):
+        for other in (0, 1, size // 10, size):
+            a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+            b = np.unique(np.concatenate([a[other // 2:], rng.integers(0, 1 << 63, other).astype(np.uint64)]))
+            bits = jaccard.differing_bits(jaccard.sketch(a), jaccard.sketch(b))
+            assert bits <= len(np.setxor1d(a, b)) and (other or bits == 0)
+
+
 def _terms(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 

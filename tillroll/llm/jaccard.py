@@ -3,8 +3,8 @@
 Two texts are similar if the sets of their n-grams largely overlap. With all n-grams in one
 global order, rare ones first, such sets must share one among their first few: their prefix.
 Sets with the same size and prefix form a group. Groups meet on the n-grams of their
-prefixes, pairs of groups that cannot overlap enough are filtered out, and only the members of
-the others are compared in full.
+prefixes, and pairs of groups that cannot overlap enough are filtered out. Small sketches of
+the members tell most of the other pairs apart, and only what is left is compared in full.
 
 The result is connected groups of similar texts, so a comparison whose outcome cannot change
 them is left out. A first pass compares every set with one partner per shared n-gram. That
@@ -70,6 +70,24 @@ def gram_hashes(text: str, words: int, known: WordHashes) -> np.ndarray:
     return np.unique(grams)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """One bit per place, set if an odd number of the n-grams have that place.
+
+    There are one to two places per n-gram, and at least 64. An n-gram that only one of two sets
+    has changes one bit, so sets differ in at least as many n-grams as their sketches in bits.
+    """
+    places = 1 << max(6, len(grams).bit_length())
+    counts = np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits(counts & 1).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ, with the longer one folded to the length of the other."""
+    size = min(len(a), len(b))
+    rows = np.frombuffer(a + b, np.uint8).reshape(-1, size)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(rows)).sum())
+
+
 def _map_texts(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Run ``function`` over batches of (id, text): it gets an array of ids and a list of texts."""
 
@@ -106,27 +124,29 @@ def _count_grams(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Size, digest and prefix of every document's set, and the ``key`` of its group: size and prefix."""
+    """Size, digest, sketch and prefix of every document's set, and the ``key`` of its group: size and prefix."""
 
     def run(batches):
         known = WordHashes()
         for ids, batch in batches:
-            sizes, digests, keys, prefixes = [], [], [], []
+            sizes, digests, sketches, keys, prefixes = [], [], [], [], []
             for text in batch:
                 grams = gram_hashes(text, words, known)
                 n = len(grams)
                 order = np.lexsort((grams, levels[grams % np.uint64(COUNTERS)]))
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(grams.tobytes()))
+                sketches.append(sketch(grams))
                 prefix = grams[order[: n - -(-n * percent // 100) + 1]]
                 keys.append(xxhash.xxh3_128_digest(prefix.tobytes() + n.to_bytes(8, "little")))
                 prefixes.append(prefix.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), *(pa.array(v, pa.binary()) for v in (digests, keys, prefixes))],
-                ["id", "n", "digest", "key", "prefix"],
+                [ids, pa.array(sizes, pa.int64())]
+                + [pa.array(v, pa.binary()) for v in (digests, sketches, keys, prefixes)],
+                ["id", "n", "digest", "sketch", "key", "prefix"],
             )
 
-    return _map_texts(texts, run, "id long, n long, digest binary, key binary, prefix binary")
+    return _map_texts(texts, run, "id long, n long, digest binary, sketch binary, key binary, prefix binary")
 
 
 class PlaceFilter:
@@ -214,6 +234,22 @@ def _can_link(percent: int) -> Column:
     return (F.col("a.n") - F.col("a.at") >= needed) & (F.col("b.n") - F.col("b.at") >= needed)
 
 
+def _may_be_similar(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of documents whose sketches do not rule out that they are similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = map(differing_bits, batch.column(3).to_pylist(), batch.column(4).to_pylist())
+            # Similar sets with n n-grams between them differ in at most this share of n.
+            kept = [(100 + percent) * d <= (100 - percent) * n for d, n in zip(differing, batch.column(2).to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    a, b = (found.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"of_{s}")) for s in "ab")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", F.col("n_a") + F.col("n_b"), "of_a", "of_b")
+    # An id that occurs on several rows has several sketches.
+    return both.mapInArrow(run, "a long, b long").distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """The pairs (``a``, ``b``) of documents whose sets are similar, by comparing them in full.
 
@@ -288,7 +324,7 @@ def similar_documents(
         .join(members, "group").select(F.col("id").alias("a"), "b")
         .union(members.where(F.col("group") != F.col("id")).select(F.col("id").alias("a"), F.col("group").alias("b")))
     )
-    first = keep(first.distinct(), "first")
+    first = keep(_may_be_similar(first.distinct(), filled, percent), "first")
     first_sets = keep(_sets_of(texts, first, words), "first-sets")
     links = keep(_similar(first, first_sets, percent, f"{folder}/first-places"), "first-links")
 
@@ -297,7 +333,8 @@ def similar_documents(
         members.join(connected, "id", "left").select("group", "id", F.coalesce("component", "id").alias("component")),
         "placed",
     )
-    rest = keep(_not_connected(shared, placed, percent), "rest")
+    shared = keep(_with_components(shared, placed), "shared-components")
+    rest = keep(_may_be_similar(_not_connected(shared, placed, percent), filled, percent), "rest")
     rest_sets = keep(_sets_of(texts, rest, words), "rest-sets")
     links = links.union(keep(_similar(rest, rest_sets, percent, f"{folder}/rest-places"), "rest-links"))
 
@@ -309,16 +346,26 @@ def similar_documents(
     )
 
 
-def _not_connected(shared: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+def _spread(placed: DataFrame) -> DataFrame:
+    """The first and last component that members of each group are in."""
+    return placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+
+
+def _with_components(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add the components of each group that has a shared n-gram, and of the n-gram's first group."""
+    spread = _spread(placed)
+    main = spread.select(F.col("group").alias("main"), F.col("low").alias("centre"))
+    known = shared.select("gram", F.col("a.group").alias("group"), "a", F.col("b.group").alias("main"))
+    return known.join(spread, "group").join(main, "main").select("gram", "a", "low", "high", "centre")
+
+
+def _not_connected(known: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that could be similar and are in different components so far.
 
     Most n-grams are shared only within one component and drop out. On the others, the sets
     outside the component of the n-gram's first group meet all the rest.
     """
-    spread = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    known = shared.select("gram", F.col("a.group").alias("group"), "a", F.col("b.group").alias("main")).join(spread, "group")
-    main = spread.select(F.col("group").alias("main"), F.col("low").alias("centre"))
-    known = known.join(main, "main")
+    spread = _spread(placed)
     outside = (F.col("low") != F.col("centre")) | (F.col("high") != F.col("centre"))
     open_grams = known.where(outside).select("gram").distinct()
     known = known.join(open_grams, "gram", "left_semi")
