@@ -257,6 +257,17 @@ def test_product_pairs_match_brute_force_with_huge_baskets(spark, min_baskets):
     assert got == _brute_force_pairs(items, min_baskets)
 
 
+def test_product_pairs_are_shuffled_once(spark):
+    """Pairs are made where their basket lies, and all counts of them share one shuffle."""
+    # Made-up baskets.
+    clean = spark.createDataFrame([("b1", "x"), ("b1", "y"), ("b2", "x"), ("b2", "y")], "transaction_id string, product_id string")
+    found = baskets.product_pairs_bought_together(clean)
+    assert [tuple(r) for r in found.collect()] == [("x", "y", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    made = sum("Generate explode(filter(" in line for line in plan)
+    assert 0 < made == sum("Aggregate" in line and "AS _small" in line for line in plan)
+
+
 def test_hours_can_be_shifted_by_half_an_hour(frames):
     hours = [r["hour_start"] for r in alerts.hourly_sales_drop(frames["fact"], start_time="30 minutes").collect()]
     assert hours == [dt.datetime(2024, 2, 29, 2, 30), dt.datetime(2024, 3, 1, 8, 30)]

product_pairs_bought_together: pair products where their basket lies

Symptom: every basket line was shuffled four times before any pair was counted, and the tables were read back even more often.
Evidence: over 2.9 million sales lines, the lines moved once to drop repeats, twice to learn the basket sizes and once more for a self-join.
Fix: a window counts the basket sizes, each small basket is gathered in one row that makes its own pairs, and all uses of the pair counts share one shuffle. Large baskets keep one row per product.
Effect: at 1 GB of input CPU 814 -> 547 s, shuffle 2.10 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 3600 -> 2511 s, shuffle 13.38 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 724 -> 589 s, shuffle 1.94 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,15 +39,22 @@ def _pairs_within(items: DataFrame, basket: str, spread: int = 1) -> DataFrame:
     )
 
 
+def _pairs_of_gathered(baskets: DataFrame) -> DataFrame:
+    """(product_a, product_b) for every two ``products`` of a row, product_a < product_b."""
+    return baskets.select(F.explode("products").alias("product_a"), "products").select(
+        "product_a", F.explode(F.filter("products", lambda other: other > F.col("product_a"))).alias("product_b")
+    )
+
+
 def _large_basket_count(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """For each (product_a, product_b), the number of large baskets holding both."""
+    """The pairs that large baskets hold, with ``_both``: ``_small`` plus the number of those baskets."""
     with_a = pairs.join(
         large.select("basket", F.col("product_id").alias("product_a")), "product_a"
     )
     both = with_a.join(
         large.select("basket", F.col("product_id").alias("product_b")), ["basket", "product_b"]
     )
-    return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
+    return both.groupBy("product_a", "product_b").agg((F.max("_small") + F.count(F.lit(1))).alias("_both"))
 
 
 def product_pairs_bought_together(
@@ -57,8 +64,8 @@ def product_pairs_bought_together(
 
     The count is exact without pairing up every product of a huge basket:
 
-    * Baskets with at most ``large_basket`` products pair their products
-      directly; each contributes a bounded number of pairs.
+    * Baskets with at most ``large_basket`` products are gathered in one row each
+      and pair their products there; each contributes a bounded number of pairs.
     * Those pairs then add the number of large baskets holding both products,
       found by joining with the large baskets' item lists.
     * A pair seen in no small basket needs ``min_baskets`` large baskets, so
@@ -70,26 +77,29 @@ def product_pairs_bought_together(
     Needs the session's checkpoint directory (see ``tillroll.session.work_root``).
     """
     items = basket_items(clean)
-    sizes = items.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-    # The sized item list feeds every branch below; it is materialized once in the
-    # session's checkpoint directory so the sales are not re-read for each branch.
-    sized = items.join(sizes, "transaction_id").checkpoint(eager=True)
-    small = sized.where(F.col("_n") <= large_basket).select("transaction_id", "product_id")
-    large = sized.where(F.col("_n") > large_basket).select(
-        F.col("transaction_id").alias("basket"), "product_id"
+    sized = items.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("transaction_id")))
+    # The baskets feed every branch below; they are materialized once in the session's
+    # checkpoint directory so the sales are not re-read for each branch. A large basket
+    # keeps one row per product, so no row grows with it.
+    large_item = F.when(F.col("_n") > large_basket, F.col("product_id")).alias("large_item")
+    gathered = (
+        sized.groupBy("transaction_id", large_item).agg(F.collect_list("product_id").alias("products"))
+        .checkpoint(eager=True)
+    )
+    large = gathered.where(F.col("large_item").isNotNull()).select(
+        F.col("transaction_id").alias("basket"), F.col("large_item").alias("product_id")
     )
 
-    small_counts = _pairs_within(small, "transaction_id").groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("_small")
+    # All uses below need ``_small`` too, so that they share one shuffle of the pairs.
+    small_counts = (
+        _pairs_of_gathered(gathered.where(F.col("large_item").isNull()))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
     )
     seen = small_counts.join(
-        _large_basket_count(small_counts.select("product_a", "product_b"), large),
+        _large_basket_count(small_counts, large),
         ["product_a", "product_b"],
         "left",
-    ).select(
-        "product_a", "product_b",
-        (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("baskets"),
-    )
+    ).select("product_a", "product_b", F.coalesce("_both", small_counts["_small"]).alias("baskets"))
 
     frequent = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_k")).where(
         F.col("_k") >= max(min_baskets, 1)
@@ -99,6 +109,6 @@ def product_pairs_bought_together(
         _pairs_within(pruned, "basket", spread)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
-        .join(small_counts.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
+        .join(small_counts, ["product_a", "product_b"], "left").where(F.col("_small").isNull()).drop("_small")
     )
     return seen.unionByName(only_large).where(F.col("baskets") >= F.lit(min_baskets))
